@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import clusters as CL
 from ..operators import extract as X
 from ..operators import ledger as L
 from ..operators import merchants as M
+from ..operators import models as MO
 from ..operators import reports as R
 from ..operators import sketches as K
 from ..operators.statements import StatementExtraction
@@ -283,3 +285,29 @@ def approx_amount_quantiles_by_category(spark: SparkSession, folder: str) -> Dat
 
 def approx_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
     return K.approx_top_merchants(_tables(spark, folder).card_transactions)
+
+
+# Variant clusters and models --------------------------------------------------
+
+def merchant_key_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return CL.merchant_key_clusters(t.card_transactions, t.merchant_dim)
+
+
+def cluster_category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return CL.cluster_category_suggestions(t.card_transactions, t.merchant_dim)
+
+
+def merchant_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return MO.merchant_category_classifier(t.card_transactions, t.merchant_dim)
+
+
+def monthly_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return MO.monthly_spend_forecast(_enriched(_tables(spark, folder)))
+
+
+def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return MO.transaction_anomaly_scores(t.card_transactions, t.merchant_dim)
