@@ -84,7 +84,7 @@ def merchant_dim_conflicts(dim: DataFrame) -> DataFrame:
 MERCHANT_DIM_CONFLICTS_SQL = """
 SELECT match_key, count(*) AS rows,
        count(DISTINCT (match_key, merchant_name, category, address, phone)) AS distinct_rows,
-       list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))) AS categories,
+       coalesce(list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))), []) AS categories,
        count(DISTINCT (match_key, merchant_name, category, address, phone)) > 1 AS conflicting
 FROM merchant_dim GROUP BY match_key HAVING count(*) > 1
 """
