@@ -21,7 +21,8 @@ from . import facts as FX
 class StatementExtraction:
     def __init__(self, files: DataFrame, glob: str | None = DEFAULT_STATEMENT_GLOB):
         cols = ["path", "modification_time", "length", "content"]
-        self.files = files.select(*cols) if glob is None else files.where(name_matches("path", glob)).select(*cols)
+        chosen = files.select(*cols) if glob is None else files.where(name_matches("path", glob)).select(*cols)
+        self.files = S.spread_files(chosen)
 
     @cached_property
     def pages(self) -> DataFrame:

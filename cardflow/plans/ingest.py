@@ -22,12 +22,15 @@ OUTCOME_COLUMNS = ["path", "batch_id", "status", "payments", "transactions", "in
 def load_batch(files: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame:
     """Extract ``files`` and replace batch ``batch_id`` of the facts, rejects and outcomes.
 
-    The page scan and the per-file status are persisted once and feed every
-    write, so each file is decoded and scanned a single time.
+    The page scan, the typed records and the per-file status are persisted
+    once and feed every write, so each file is decoded, scanned and typed a
+    single time.  Persisted blocks lost with an executor are recomputed from
+    the files.
     """
     ex = StatementExtraction(files, glob=None)
     ex.file_status = ex.file_status.persist(StorageLevel.MEMORY_AND_DISK)
     ex.scan = ex.scan.persist(StorageLevel.MEMORY_AND_DISK)
+    ex.typed = ex.typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bid = F.lit(batch_id).cast("long").alias("batch_id")
         outputs = {
@@ -40,6 +43,7 @@ def load_batch(files: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame:
         wh.write_batch("statement_rejects", ex.rejects().select("*", bid), batch_id)
         wh.write_batch("file_loads", ex.file_outcomes().select("*", bid), batch_id)
     finally:
+        ex.typed.unpersist()
         ex.scan.unpersist()
         ex.file_status.unpersist()
     return wh.read("file_loads").where(F.col("batch_id") == batch_id).select(*OUTCOME_COLUMNS)

@@ -29,6 +29,23 @@ def decodable(content: str = "content"):
     return (F.length(c) > 0) & F.is_valid_utf8(c.cast("string"))
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give the decode and regex stage at least one task per core.
+
+    A landing folder normally arrives as many splits and is left alone.  When
+    the scan yields fewer partitions than the cluster has cores (a few large
+    Parquet drops, or one), the files are dealt round-robin to that many
+    partitions first, so the expensive per-page work runs in parallel.  The
+    check is made at planning time and never triggers a job.
+    """
+    if files.isStreaming:
+        return files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def decode_pages(files: DataFrame) -> DataFrame:
     """One row per page of every decodable file: ``path, page_no, text``.
 
