@@ -105,3 +105,42 @@ COMPACT_INGEST_LEDGER_SQL = """
 SELECT path, min(batch_id) AS batch_id, count(*) AS entries
 FROM ingest_ledger WHERE path IS NOT NULL AND path <> '' GROUP BY path
 """
+
+
+LIST_STATEMENT_FILES_SQL = """
+SELECT path, modification_time, length FROM statement_files
+WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^.*\\.[pP][dD][fF]$')
+"""
+
+
+LATE_ARRIVING_FILES_SQL = """
+WITH recorded AS (SELECT DISTINCT path FROM ingest_ledger WHERE path IS NOT NULL AND path <> ''),
+newest AS (SELECT max(modification_time) AS newest_processed FROM statement_files WHERE path IN (SELECT path FROM recorded)),
+fresh AS (
+  SELECT path, modification_time FROM statement_files
+  WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^.*\\.[pP][dD][fF]$')
+    AND path NOT IN (SELECT path FROM recorded))
+SELECT f.path, f.modification_time, n.newest_processed,
+       floor((epoch_us(n.newest_processed) - epoch_us(f.modification_time)) / 86400000000)::INTEGER AS lag_days
+FROM fresh f, newest n WHERE f.modification_time < n.newest_processed
+"""
+
+
+LEDGER_FOLDER_RECONCILIATION_SQL = """
+WITH paths AS (
+  SELECT path FROM statement_files
+  UNION SELECT path FROM ingest_ledger WHERE path IS NOT NULL AND path <> ''),
+l AS (SELECT path, count(*) AS n, min(batch_id) AS first_batch, max(batch_id) AS last_batch FROM ingest_ledger GROUP BY path),
+f AS (SELECT path FROM card_payments UNION SELECT path FROM card_transactions UNION SELECT path FROM card_installments)
+SELECT p.path, p.path IN (SELECT path FROM statement_files) AS in_folder,
+       regexp_matches(regexp_extract(p.path, '([^/]*)$', 1), '^.*\\.[pP][dD][fF]$') AS name_ok,
+       coalesce(l.n, 0) AS ledger_entries, l.first_batch, l.last_batch,
+       p.path IN (SELECT path FROM f WHERE path IS NOT NULL) AS has_facts
+FROM paths p LEFT JOIN l USING (path)
+"""
+
+
+DUPLICATE_STATEMENT_FILES_SQL = """
+SELECT min(path) AS first_path, list_sort(list(path)) AS paths, count(*) AS copies, octet_length(content) AS length
+FROM statement_files GROUP BY content HAVING count(*) >= 2
+"""

@@ -243,3 +243,44 @@ def merchant_additions_plan(dim: DataFrame, additions: DataFrame) -> DataFrame:
         .otherwise(F.lit("inserted"))
     )
     return flagged.select(*MERCHANT_COLUMNS, action.alias("action"))
+
+
+DESCRIPTION_VARIANTS_PER_KEY_SQL = """
+SELECT merchant_key, count(*) AS transactions, count(DISTINCT description) AS distinct_descriptions,
+       coalesce(list_sort(list(DISTINCT description) FILTER (WHERE description IS NOT NULL)), []) AS descriptions
+FROM card_transactions WHERE merchant_key IS NOT NULL GROUP BY merchant_key
+"""
+
+
+MERCHANT_DIM_AUDIT_SQL = """
+WITH r AS (SELECT match_key, merchant_name, category, address, phone, count(*) AS copies FROM merchant_dim GROUP BY ALL),
+k AS (SELECT DISTINCT match_key FROM merchant_dim WHERE match_key IS NOT NULL),
+v AS (SELECT lower(match_key) AS lk FROM k GROUP BY 1 HAVING count(*) > 1),
+used AS (SELECT DISTINCT merchant_key FROM card_transactions WHERE merchant_key IS NOT NULL)
+SELECT *, 'null_key' AS issue FROM r WHERE match_key IS NULL
+UNION ALL SELECT *, 'untrimmed_key' FROM r
+  WHERE regexp_matches(match_key, '^[ \\t' || chr(160) || ']') OR regexp_matches(match_key, '[ \\t' || chr(160) || ']$')
+UNION ALL SELECT *, 'case_variant' FROM r WHERE lower(match_key) IN (SELECT lk FROM v)
+UNION ALL SELECT *, 'off_list_category' FROM r
+  WHERE category IS NULL OR category NOT IN ('Dining Out', 'Transportation', 'Grocery', 'Online Shopping', 'Personal Care',
+                                             'subscription', 'Entertainment', 'Rent', 'Travel', 'Other')
+UNION ALL SELECT *, 'repeated_row' FROM r WHERE copies > 1
+UNION ALL SELECT *, 'unused_key' FROM r WHERE match_key IS NOT NULL AND match_key NOT IN (SELECT merchant_key FROM used)
+"""
+
+
+ADD_MERCHANT_MAPPINGS_SQL = """
+WITH a AS (SELECT DISTINCT match_key, merchant_name, category, address, phone FROM merchant_additions)
+SELECT a.*,
+  CASE
+    WHEN a.match_key IS NULL THEN 'refused_null_key'
+    WHEN EXISTS (SELECT 1 FROM merchant_dim d
+                 WHERE d.match_key IS NOT DISTINCT FROM a.match_key AND d.merchant_name IS NOT DISTINCT FROM a.merchant_name
+                   AND d.category IS NOT DISTINCT FROM a.category AND d.address IS NOT DISTINCT FROM a.address
+                   AND d.phone IS NOT DISTINCT FROM a.phone) THEN 'skipped_identical'
+    WHEN a.match_key IN (SELECT match_key FROM merchant_dim WHERE match_key IS NOT NULL)
+      OR (SELECT count(*) FROM a a2 WHERE a2.match_key = a.match_key) > 1 THEN 'refused_conflict'
+    ELSE 'inserted'
+  END AS action
+FROM a
+"""

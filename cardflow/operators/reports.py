@@ -445,3 +445,41 @@ SELECT trim(regexp_replace(regexp_replace(description, '[0-9]', '', 'g'), ' +',
        coalesce(sum(amount), 0)::DECIMAL(20,2) AS amount_total
 FROM card_payments GROUP BY 1
 """
+
+
+CATEGORY_MONTH_OVER_MONTH_SQL = """
+WITH m AS (
+  SELECT date_trunc('month', timezone('UTC', t.posted_at))::DATE AS month, d.category, sum(t.amount)::DECIMAL(20,2) AS amount_total
+  FROM card_transactions t LEFT JOIN merchant_dim d ON t.merchant_key = d.match_key GROUP BY ALL),
+c AS (SELECT * FROM m WHERE month IS NOT NULL)
+SELECT c.month, c.category, c.amount_total, p.amount_total AS prev_amount,
+       (c.amount_total - p.amount_total)::DECIMAL(21,2) AS change,
+       CASE WHEN p.amount_total IS NULL OR p.amount_total = 0 OR c.amount_total IS NULL THEN NULL
+            ELSE (c.amount_total - p.amount_total)::DOUBLE / p.amount_total::DOUBLE END AS change_ratio
+FROM c LEFT JOIN c p ON p.category IS NOT DISTINCT FROM c.category AND p.month = (c.month - INTERVAL 1 MONTH)::DATE
+"""
+
+
+CATEGORY_MERCHANT_SHARE_SQL = """
+WITH k AS (
+  SELECT year(timezone('UTC', t.posted_at))::INTEGER AS year, d.category, t.merchant_key, sum(t.amount)::DECIMAL(20,2) AS spend
+  FROM card_transactions t LEFT JOIN merchant_dim d ON t.merchant_key = d.match_key
+  WHERE t.posted_at IS NOT NULL AND t.amount IS NOT NULL GROUP BY ALL),
+s AS (SELECT year, category, sum(spend) AS total FROM k GROUP BY ALL)
+SELECT k.year, k.category, k.merchant_key, k.spend,
+       CASE WHEN s.total = 0 THEN NULL ELSE k.spend::DOUBLE / s.total::DOUBLE END AS share
+FROM k JOIN s ON k.year = s.year AND k.category IS NOT DISTINCT FROM s.category
+"""
+
+
+INSTALLMENT_MISSING_MONTHS_SQL = """
+WITH i AS (
+  SELECT DISTINCT installment_id, location, date_trunc('month', timezone('UTC', posted_at))::DATE AS month
+  FROM card_installments WHERE posted_at IS NOT NULL AND installment_id IS NOT NULL AND installment_id <> ''),
+s AS (SELECT installment_id, location, min(month) AS f, max(month) AS l FROM i GROUP BY ALL)
+SELECT s.installment_id, s.location, g.m::DATE AS missing_month
+FROM s, generate_series(s.f, s.l, INTERVAL 1 MONTH) AS g(m)
+WHERE g.m::DATE > s.f AND g.m::DATE < s.l
+  AND NOT EXISTS (SELECT 1 FROM i WHERE i.installment_id = s.installment_id
+                  AND i.location IS NOT DISTINCT FROM s.location AND i.month = g.m::DATE)
+"""

@@ -32,6 +32,16 @@ CASES = [
     ("approx_top_merchants", jobs.approx_top_merchants, sketches.APPROX_TOP_MERCHANTS_SQL, False),
     ("compact_ingest_ledger", jobs.compact_ingest_ledger, ledger.COMPACT_INGEST_LEDGER_SQL, False),
     ("rebuild_enriched_transactions", jobs.rebuild_enriched_transactions, merchants.ENRICHED_SQL, False),
+    ("list_statement_files", jobs.list_statement_files, ledger.LIST_STATEMENT_FILES_SQL, False),
+    ("late_arriving_files", jobs.late_arriving_files, ledger.LATE_ARRIVING_FILES_SQL, False),
+    ("ledger_folder_reconciliation", jobs.ledger_folder_reconciliation, ledger.LEDGER_FOLDER_RECONCILIATION_SQL, False),
+    ("duplicate_statement_files", jobs.duplicate_statement_files, ledger.DUPLICATE_STATEMENT_FILES_SQL, False),
+    ("description_variants_per_key", jobs.description_variants_per_key, merchants.DESCRIPTION_VARIANTS_PER_KEY_SQL, False),
+    ("merchant_dim_audit", jobs.merchant_dim_audit, merchants.MERCHANT_DIM_AUDIT_SQL, False),
+    ("add_merchant_mappings", jobs.add_merchant_mappings, merchants.ADD_MERCHANT_MAPPINGS_SQL, False),
+    ("category_month_over_month", jobs.category_month_over_month, reports.CATEGORY_MONTH_OVER_MONTH_SQL, False),
+    ("category_merchant_share", jobs.category_merchant_share, reports.CATEGORY_MERCHANT_SHARE_SQL, False),
+    ("installment_missing_months", jobs.installment_missing_months, reports.INSTALLMENT_MISSING_MONTHS_SQL, False),
 ]
 
 
