@@ -29,8 +29,7 @@ def typed_records(fields: DataFrame) -> DataFrame:
         .otherwise(F.lit(FIELD_COUNTS["installment"]))
     )
     is_pay, is_tx, is_inst = kind == "payment", kind == "transaction", kind == "installment"
-    typed = fields.select(
-        "path", "page_no", "kind", "record_no", "raw", "n_fields",
+    typed_struct = F.struct(
         (F.col("n_fields") == expected).alias("_count_ok"),
         C.parse_date(_field(0)).alias("posted_at"),
         F.when(is_pay, F.trim(_field(1))).otherwise(_field(1)).alias("description"),
@@ -42,6 +41,10 @@ def typed_records(fields: DataFrame) -> DataFrame:
         .otherwise(C.signed_money(_field(2))).alias("amount"),
         F.when(is_inst, C.installment_id(_field(3))).alias("installment_id"),
     )
+    # The typed values come out of a one-row generator: filters on them (such
+    # as "no reject reason") then stay above it instead of being pushed below
+    # and evaluating every typing expression a second time.
+    typed = fields.select("path", "page_no", "kind", "record_no", "raw", "n_fields", F.inline(F.array(typed_struct)))
     money_ok = F.col("amount").isNotNull() & (~is_tx | F.col("cashback").isNotNull())
     reason = (
         F.when(~F.col("_count_ok"), F.lit("bad_field_count"))
