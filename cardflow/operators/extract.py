@@ -29,14 +29,17 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     return df.withColumnRenamed("_rest", "remainder")
 
 
-def records(scan: DataFrame) -> DataFrame:
+def records(scan: DataFrame, keep: tuple = (), outer: bool = False) -> DataFrame:
     """One row per match: ``path, page_no, kind, record_no, raw``.
 
     ``record_no`` is the 0-based match order within page and kind; identical
-    records all stay.
+    records all stay.  ``keep`` carries further page columns along; with
+    ``outer`` a page without records still gives one row, with NULL record
+    columns.
     """
     tagged = [F.transform(kind, _tagger(kind)) for kind, _ in PASSES]
-    return scan.select("path", "page_no", F.inline(F.concat(*tagged)))
+    gen = F.inline_outer if outer else F.inline
+    return scan.select("path", "page_no", *keep, gen(F.concat(*tagged)))
 
 
 def _tagger(kind: str):

@@ -44,10 +44,11 @@ def typed_records(fields: DataFrame) -> DataFrame:
     # The typed values come out of a one-row generator: filters on them (such
     # as "no reject reason") then stay above it instead of being pushed below
     # and evaluating every typing expression a second time.
-    typed = fields.select("path", "page_no", "kind", "record_no", "raw", "n_fields", F.inline(F.array(typed_struct)))
+    typed = fields.select("*", F.inline(F.array(typed_struct))).drop("fields")
     money_ok = F.col("amount").isNotNull() & (~is_tx | F.col("cashback").isNotNull())
     reason = (
-        F.when(~F.col("_count_ok"), F.lit("bad_field_count"))
+        F.when(F.col("raw").isNull(), F.lit(None))
+        .when(~F.col("_count_ok"), F.lit("bad_field_count"))
         .when(F.col("posted_at").isNull(), F.lit("bad_date"))
         .when(~money_ok, F.lit("bad_amount"))
     )

@@ -75,7 +75,7 @@ def predict_categories(model, features: DataFrame) -> DataFrame:
 
 def merchant_category_classifier(transactions: DataFrame, dim: DataFrame) -> DataFrame:
     """Train on mapped keys and predict a category for every unmapped key."""
-    features = _key_tokens(transactions).checkpoint(eager=True)
+    features = _key_tokens(transactions).persist()
     labels = category_labels(dim)
     model = train_category_model(features, labels)
     dim_keys = small_side(dim.where(F.col("match_key").isNotNull()).select(F.col("match_key").alias("merchant_key")).distinct())
@@ -85,12 +85,13 @@ def merchant_category_classifier(transactions: DataFrame, dim: DataFrame) -> Dat
 
 def holdout_accuracy(transactions: DataFrame, dim: DataFrame, fraction: float = 0.1, seed: int = 7) -> float:
     """Accuracy on a random ``fraction`` of labelled keys held out from training."""
-    features = _key_tokens(transactions).checkpoint(eager=True)
-    labelled = features.join(small_side(category_labels(dim)), "merchant_key").checkpoint(eager=True)
+    features = _key_tokens(transactions)
+    labelled = features.join(small_side(category_labels(dim)), "merchant_key").persist()
     test, train = labelled.randomSplit([fraction, 1 - fraction], seed)
     model = train_category_model(train.select("merchant_key", "tokens"), train.select("merchant_key", "category"))
     pred = predict_categories(model, test.select("merchant_key", "tokens")).join(test.select("merchant_key", "category"), "merchant_key")
     row = pred.agg(F.avg((F.col("predicted_category") == F.col("category")).cast("double")).alias("acc")).first()
+    labelled.unpersist()
     return float(row["acc"]) if row["acc"] is not None else float("nan")
 
 

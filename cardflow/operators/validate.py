@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import DEFAULT_STATEMENT_GLOB, name_matches
-from ..functions.layouts import PASSES
 from ..sources.statements import decodable
-from .extract import leftover_date_lines
+from .extract import leftover_date_lines, records, split_fields
+from .facts import typed_records
 from .ledger import content_digest
 from .statements import StatementExtraction
 
@@ -21,13 +21,16 @@ def validate_statement_files(files: DataFrame, glob: str = DEFAULT_STATEMENT_GLO
     whose name matches, as ingest would see them.
     """
     ex = StatementExtraction(files, glob=None)
-    n_records = sum((F.size(kind) for kind, _ in PASSES), F.lit(0))
-    per_page = ex.scan.select(
-        "path", F.lit(1).alias("_pages"), n_records.alias("_records"), F.size(leftover_date_lines()).alias("_rejects")
+    # One pass over the page scan: every page yields at least one row (records
+    # exploded outer), carrying its count of unmatched date lines.
+    pages = ex.scan.select("*", F.size(leftover_date_lines()).alias("_unmatched"))
+    typed = typed_records(split_fields(records(pages, keep=("_unmatched",), outer=True)))
+    per_page = typed.groupBy("path", "page_no").agg(
+        F.count("raw").alias("_records"),
+        (F.first("_unmatched") + F.count("reason")).alias("_rejects"),
     )
-    bad = ex.typed.where(F.col("reason").isNotNull()).select("path", F.lit(0).alias("_pages"), F.lit(0).alias("_records"), F.lit(1).alias("_rejects"))
-    counts = per_page.unionByName(bad).groupBy("path").agg(
-        F.sum("_pages").cast("int").alias("_p"), F.sum("_records").cast("int").alias("_r"), F.sum("_rejects").cast("int").alias("_x")
+    counts = per_page.groupBy("path").agg(
+        F.count(F.lit(1)).cast("int").alias("_p"), F.sum("_records").cast("int").alias("_r"), F.sum("_rejects").cast("int").alias("_x")
     )
     base = files.select(
         "path",

@@ -20,14 +20,15 @@ def _enriched_with_batch(transactions: DataFrame, dim: DataFrame) -> DataFrame:
     return enrich(transactions, dim, keep=TRANSACTION_COLUMNS + ["batch_id"])
 
 
-def rebuild_enriched(wh: Warehouse) -> DataFrame:
-    """Replace the enriched table in full from the stored transactions and dimension.
+def rebuild_enriched(transactions: DataFrame, dim: DataFrame, wh: Warehouse) -> DataFrame:
+    """Replace the enriched table of ``wh`` in full from the transactions and dimension.
 
     The table is stored partitioned by the transaction's batch so later
-    refreshes can replace single batches; readers see the eleven columns.
+    refreshes can replace single batches; readers see the eleven columns.  The
+    dimension used is kept as a snapshot for the next incremental refresh.
     """
-    dim = materialize(wh.read("merchant_dim"))
-    out = _enriched_with_batch(wh.read("card_transactions"), dim)
+    dim = materialize(dim.select(*MERCHANT_COLUMNS))
+    out = _enriched_with_batch(transactions, dim)
     out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(wh.path(ENRICHED))
     dim.write.mode("overwrite").parquet(wh.path(DIM_SNAPSHOT))
     return read_enriched(wh)
@@ -51,7 +52,7 @@ def changed_keys(old_dim: DataFrame, new_dim: DataFrame) -> DataFrame:
     return diff.select(F.coalesce(o["match_key"], n["match_key"]).alias("merchant_key")).where(F.col("merchant_key").isNotNull()).distinct()
 
 
-def refresh_enriched_incremental(wh: Warehouse, new_batch_ids: list[int]) -> DataFrame:
+def refresh_enriched_incremental(transactions: DataFrame, dim: DataFrame, wh: Warehouse, new_batch_ids: list[int]) -> DataFrame:
     """Merge new batches and re-enrich keys whose mappings changed since the last run.
 
     Only batch partitions that are new or hold a changed key are recomputed
@@ -60,10 +61,10 @@ def refresh_enriched_incremental(wh: Warehouse, new_batch_ids: list[int]) -> Dat
     result equals a full rebuild.
     """
     spark = wh.spark
-    new_dim = materialize(wh.read("merchant_dim"))
+    new_dim = materialize(dim.select(*MERCHANT_COLUMNS))
     old_dim = spark.read.parquet(wh.path(DIM_SNAPSHOT))
     keys = changed_keys(old_dim, new_dim)
-    tx = wh.read("card_transactions")
+    tx = transactions
     touched = tx.join(F.broadcast(keys), "merchant_key", "left_semi").select("batch_id").distinct()
     if new_batch_ids:
         fresh = spark.createDataFrame([(int(b),) for b in new_batch_ids], T.StructType([T.StructField("batch_id", T.LongType())]))

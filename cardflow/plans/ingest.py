@@ -57,11 +57,14 @@ def ingest_new_statements(files: DataFrame, wh: Warehouse, glob: str = DEFAULT_S
     ledger = wh.read("ingest_ledger")
     last = wh.last_batch()
     batch_id = 0 if last is None else last + 1
-    new_paths = find_new_statement_files(files, ledger, glob).select("path")
-    if new_paths.isEmpty():
-        return wh.spark.createDataFrame([], wh.read("file_loads").select(*OUTCOME_COLUMNS).schema)
-    new_files = files.join(new_paths, "path", "left_semi")
-    outcomes = load_batch(new_files, wh, batch_id)
+    new_paths = find_new_statement_files(files, ledger, glob).select("path").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if new_paths.isEmpty():
+            return wh.spark.createDataFrame([], wh.read("file_loads").select(*OUTCOME_COLUMNS).schema)
+        new_files = files.join(new_paths, "path", "left_semi")
+        outcomes = load_batch(new_files, wh, batch_id)
+    finally:
+        new_paths.unpersist()
     # The ledger is written last: a crash before this line leaves the batch id free.
     wh.write_batch("ingest_ledger", outcomes.select("path", F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
     return outcomes

@@ -25,7 +25,7 @@ from ..sources import statements as S
 from ..sources.tables import Tables
 from . import enriched as E
 from . import ingest as I
-from .warehouse import FACT_TABLES, Warehouse, materialize
+from .warehouse import Warehouse, materialize
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -130,7 +130,7 @@ def ingest_new_statements(spark: SparkSession, folder: str) -> DataFrame:
 def reprocess_statement_batch(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     wh = Warehouse(spark, scratch_dir(spark, "reprocess"))
-    wh.import_tables(t, ["ingest_ledger", *FACT_TABLES])
+    wh.import_tables(t, ["ingest_ledger"])
     return I.reprocess_batch(t.statement_files, wh)
 
 
@@ -160,8 +160,7 @@ def add_merchant_mappings(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_enriched_transactions(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     wh = Warehouse(spark, scratch_dir(spark, "enriched"))
-    wh.import_tables(t, ["card_transactions", "merchant_dim"])
-    return E.rebuild_enriched(wh)
+    return E.rebuild_enriched(t.card_transactions, t.merchant_dim, wh)
 
 
 def write_enriched_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,17 @@ def read_epochs(wh: Warehouse, name: str, schema) -> DataFrame:
 
 
 def _statements(spark: SparkSession, source: str, fmt: str, glob: str, max_files: int | None) -> DataFrame:
-    return statement_stream(spark, source, fmt, max_files).where(name_matches("path", glob))
+    """Arriving statement files whose names match ``glob``.
+
+    A Parquet drop bundles many statements in one file, which the file source
+    reads as one split; such a stream is dealt round-robin over the cluster's
+    cores so each micro-batch's decoding and regex work runs in parallel.  A
+    ``binaryFile`` landing folder is already split per file and is left alone.
+    """
+    stream = statement_stream(spark, source, fmt, max_files).where(name_matches("path", glob))
+    if fmt == "parquet":
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def ingest_statements_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str, glob: str = DEFAULT_STATEMENT_GLOB,
