@@ -19,10 +19,13 @@ from . import facts as FX
 
 
 class StatementExtraction:
-    def __init__(self, files: DataFrame, glob: str | None = DEFAULT_STATEMENT_GLOB):
+    def __init__(self, files: DataFrame, glob: str | None = DEFAULT_STATEMENT_GLOB, spread: bool = True):
+        """``files``: statement-file rows.  ``spread`` deals a scan with fewer
+        splits than cores over all cores (see :func:`spread_files`); pass False
+        when ``files`` was already spread or is a streaming micro-batch."""
         cols = ["path", "modification_time", "length", "content"]
         chosen = files.select(*cols) if glob is None else files.where(name_matches("path", glob)).select(*cols)
-        self.files = S.spread_files(chosen)
+        self.files = S.spread_files(chosen) if spread else chosen
 
     @cached_property
     def pages(self) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import DEFAULT_STATEMENT_GLOB
 from ..operators.ledger import find_new_statement_files
 from ..operators.statements import StatementExtraction
+from ..sources.statements import spread_files
 from .warehouse import FACT_TABLES, Warehouse
 
 OUTCOME_COLUMNS = ["path", "batch_id", "status", "payments", "transactions", "installments", "rejects"]
@@ -22,12 +23,14 @@ OUTCOME_COLUMNS = ["path", "batch_id", "status", "payments", "transactions", "in
 def load_batch(files: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame:
     """Extract ``files`` and replace batch ``batch_id`` of the facts, rejects and outcomes.
 
+    ``files`` is used as partitioned; callers spread a single-split scan first.
+
     The page scan, the typed records and the per-file status are persisted
     once and feed every write, so each file is decoded, scanned and typed a
     single time.  Persisted blocks lost with an executor are recomputed from
     the files.
     """
-    ex = StatementExtraction(files, glob=None)
+    ex = StatementExtraction(files, glob=None, spread=False)
     ex.file_status = ex.file_status.persist(StorageLevel.MEMORY_AND_DISK)
     ex.scan = ex.scan.persist(StorageLevel.MEMORY_AND_DISK)
     ex.typed = ex.typed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,7 +64,7 @@ def ingest_new_statements(files: DataFrame, wh: Warehouse, glob: str = DEFAULT_S
     try:
         if new_paths.isEmpty():
             return wh.spark.createDataFrame([], wh.read("file_loads").select(*OUTCOME_COLUMNS).schema)
-        new_files = files.join(new_paths, "path", "left_semi")
+        new_files = spread_files(files).join(new_paths, "path", "left_semi")
         outcomes = load_batch(new_files, wh, batch_id)
     finally:
         new_paths.unpersist()
@@ -81,5 +84,5 @@ def reprocess_batch(files: DataFrame, wh: Warehouse, batch_id: int | None = None
         if batch_id is None:
             raise ValueError("the ledger has no batch to reprocess")
     paths = wh.read("ingest_ledger").where(F.col("batch_id") == batch_id).select("path").distinct()
-    batch_files = files.join(paths, "path", "left_semi")
+    batch_files = spread_files(files).join(paths, "path", "left_semi")
     return load_batch(batch_files, wh, batch_id)

@@ -80,7 +80,7 @@ def stream_enriched_transactions(spark: SparkSession, source: str, dim: DataFram
     cols = TRANSACTION_COLUMNS + LINEAGE_COLUMNS
 
     def process(batch: DataFrame, epoch: int) -> None:
-        tx = StatementExtraction(batch, glob=None).transactions()
+        tx = StatementExtraction(batch, glob=None, spread=False).transactions()
         write_epoch(wh, "stream_enriched", enrich(tx, snapshot, keep=cols), epoch)
 
     _run(_statements(spark, source, fmt, glob, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)
@@ -99,7 +99,7 @@ def stream_monthly_category_totals(spark: SparkSession, source: str, dim: DataFr
     """
     snapshot = materialize(dim)
     stream = _statements(spark, source, fmt, glob, max_files_per_trigger)
-    tx = StatementExtraction(stream, glob=None).transactions()
+    tx = StatementExtraction(stream, glob=None, spread=False).transactions()
     totals = enrich(tx, snapshot).groupBy(C.month_start("posted_at").alias("month"), "category").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount_total")
     )
@@ -128,7 +128,7 @@ def stream_new_merchant_alerts(spark: SparkSession, source: str, dim: DataFrame,
     snapshot = materialize(dim.where(F.col("match_key").isNotNull()).select(F.col("match_key").alias("merchant_key")).distinct())
 
     def process(batch: DataFrame, epoch: int) -> None:
-        tx = StatementExtraction(batch, glob=None).transactions()
+        tx = StatementExtraction(batch, glob=None, spread=False).transactions()
         tx = tx.where(F.col("merchant_key").isNotNull() & (F.col("merchant_key") != "")).join(F.broadcast(snapshot), "merchant_key", "left_anti")
         tx = tx.join(batch.select("path", "modification_time"), "path")
         per_key = tx.groupBy("merchant_key").agg(
@@ -161,7 +161,7 @@ def stream_rejects_by_reason(spark: SparkSession, source: str, wh: Warehouse, ch
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Reject counts per (reason, file) per micro-batch; the result sums them per reason."""
     def process(batch: DataFrame, epoch: int) -> None:
-        rej = StatementExtraction(batch, glob=None).rejects()
+        rej = StatementExtraction(batch, glob=None, spread=False).rejects()
         write_epoch(wh, "reject_counts", rej.groupBy("reason", "path").agg(F.count(F.lit(1)).alias("rejects")), epoch)
 
     _run(_statements(spark, source, fmt, glob, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)
