@@ -67,6 +67,7 @@ def late_arriving_files(files: DataFrame, ledger: DataFrame, glob: str = DEFAULT
     recorded = small_side(recorded_paths(ledger))
     newest = files.select("path", "modification_time").join(recorded, "path", "left_semi").agg(F.max("modification_time").alias("newest_processed"))
     new_files = find_new_statement_files(files, ledger, glob)
+    # ``newest`` is a global aggregate: exactly one row, so broadcasting it is free.
     late = new_files.join(F.broadcast(newest), F.col("modification_time") < F.col("newest_processed"), "inner")
     lag = F.floor((F.unix_micros("newest_processed") - F.unix_micros("modification_time")) / F.lit(86_400_000_000)).cast("int")
     return late.select("path", "modification_time", "newest_processed", lag.alias("lag_days"))

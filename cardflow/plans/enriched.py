@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import columns as C
+from ..operators.joins import small_side
 from ..operators.merchants import enrich
 from ..schemas import MERCHANT_COLUMNS, TRANSACTION_COLUMNS
 from .warehouse import Warehouse, materialize
@@ -65,13 +66,13 @@ def refresh_enriched_incremental(transactions: DataFrame, dim: DataFrame, wh: Wa
     old_dim = spark.read.parquet(wh.path(DIM_SNAPSHOT))
     keys = changed_keys(old_dim, new_dim)
     tx = transactions
-    touched = tx.join(F.broadcast(keys), "merchant_key", "left_semi").select("batch_id").distinct()
+    touched = tx.join(small_side(keys), "merchant_key", "left_semi").select("batch_id").distinct()
     if new_batch_ids:
         fresh = spark.createDataFrame([(int(b),) for b in new_batch_ids], T.StructType([T.StructField("batch_id", T.LongType())]))
         touched = touched.unionByName(fresh).distinct()
     touched = materialize(touched)
     null_touched = touched.where(F.col("batch_id").isNull()).limit(1).count() > 0
-    rows = tx.join(F.broadcast(touched.where(F.col("batch_id").isNotNull())), "batch_id", "left_semi")
+    rows = tx.join(small_side(touched.where(F.col("batch_id").isNotNull())), "batch_id", "left_semi")
     if null_touched:
         rows = rows.unionByName(tx.where(F.col("batch_id").isNull()))
     out = _enriched_with_batch(rows, new_dim)

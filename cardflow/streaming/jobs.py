@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..functions.columns import DEFAULT_STATEMENT_GLOB, name_matches
+from ..operators.joins import small_side
 from ..operators.ledger import recorded_paths
 from ..operators.merchants import enrich
 from ..operators.statements import StatementExtraction
@@ -129,7 +130,7 @@ def stream_new_merchant_alerts(spark: SparkSession, source: str, dim: DataFrame,
 
     def process(batch: DataFrame, epoch: int) -> None:
         tx = StatementExtraction(batch, glob=None, spread=False).transactions()
-        tx = tx.where(F.col("merchant_key").isNotNull() & (F.col("merchant_key") != "")).join(F.broadcast(snapshot), "merchant_key", "left_anti")
+        tx = tx.where(F.col("merchant_key").isNotNull() & (F.col("merchant_key") != "")).join(small_side(snapshot), "merchant_key", "left_anti")
         tx = tx.join(batch.select("path", "modification_time"), "path")
         per_key = tx.groupBy("merchant_key").agg(
             F.min(F.struct("modification_time", "path")).alias("_first"),
