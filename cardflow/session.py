@@ -55,3 +55,41 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for jobs over ``input_bytes`` of input on ``total_cores`` cores.
+
+    * Scan splits of 128 MB keep a task's page texts and records well inside
+      executor memory; a landing folder of many small statements is packed by
+      the open cost.
+    * Shuffles start with enough partitions for about ``target_partition_bytes``
+      of input each (at least three per core, at most 50,000 so map-output
+      bookkeeping stays small); most shuffles here follow a partial
+      aggregation and AQE coalesces them to the advisory size at run time.
+    * AQE splits a skewed join partition (a merchant key with a third of all
+      rows) into several tasks.
+    * Dimension-sized frames are broadcast explicitly after a row-count bound
+      (``operators.joins.small_side``); the planner's own threshold stays
+      moderate so estimated sizes never broadcast a growing table.
+    """
+    partitions = min(max(3 * total_cores, -(-input_bytes // target_partition_bytes)), 50_000)
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.files.openCostInBytes": str(4 << 20),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.autoBroadcastJoinThreshold": str(32 << 20),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on an existing session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -159,3 +159,28 @@ def test_stream_batch_totals_match_sql_style_totals(spark, small_dir, tmp_path):
     exp = {r["batch_id"]: tuple(r)[1:] for r in t.card_transactions.groupBy("batch_id").agg(
         F.count(F.lit(1)), F.count_distinct("path"), F.sum("amount"), F.sum("cashback")).collect()}
     assert got == exp
+
+
+def test_stream_monitors_survive_restart(spark, tmp_path):
+    land = str(tmp_path / "landing")
+    dim = spark.createDataFrame([("Corner Bakery", "Corner Bakery", "Dining Out", "", "")], "match_key string, merchant_name string, category string, address string, phone string")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    drops = [
+        [("a.pdf", PAGE, dt.datetime(2024, 5, 1))],
+        [("b.pdf", "\n04/03/2024\nNEW PLACE 9\n1%\n$0.20\n$20.00\n01/05/2023\nOLD SHOP 4\n1%\n$0.05\n$5.00", dt.datetime(2023, 2, 1))],
+    ]
+    seen = []
+    for i, files in enumerate(drops):
+        files_frame(spark, files).coalesce(1).write.mode("overwrite").parquet(os.path.join(land, f"drop{i}"))
+        totals = SJ.stream_monthly_category_totals(spark, land + "/*", dim, wh, str(tmp_path / "totals"))
+        alerts = SJ.stream_new_merchant_alerts(spark, land + "/*", dim, wh, str(tmp_path / "alerts"))
+        seen.append(({(r["month"], r["category"]): (r["transactions"], r["amount_total"]) for r in totals.collect()},
+                     {r["merchant_key"]: r["transactions"] for r in alerts.collect()}))
+    everything = StatementExtraction(files_frame(spark, drops[0] + drops[1]))
+    batch = monthly_spend_by_category(enrich(everything.transactions(), dim))
+    assert seen[1][0] == {(r["month"], r["category"]): (r["transactions"], r["amount_total"]) for r in batch.collect()}
+    assert dt.date(2023, 1, 1) in {m for m, _ in seen[1][0]}
+    assert seen[0][1] == {"New Place": 1}
+    assert seen[1][1] == {"New Place": 2, "Old Shop": 1}
+    log = [r[0] for r in spark.read.parquet(wh.path("merchant_alert_log")).select("merchant_key").collect()]
+    assert sorted(log) == ["New Place", "Old Shop"]
