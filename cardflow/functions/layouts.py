@@ -29,6 +29,9 @@ PAYMENT = _FLAGS + _DATE + _TEXT + r"\n-?" + _MONEY
 # Passes in the order they are applied to a page.
 PASSES = [("installment", INSTALLMENT), ("transaction", TRANSACTION), ("payment", PAYMENT)]
 
+# A literal every match of a pass contains; a page without it skips that pass.
+PASS_LITERALS = {"installment": "\nTRANSACTION", "transaction": "%\n", "payment": "$"}
+
 # Fields each kind must split into (lines after the leading newline).
 FIELD_COUNTS = {"payment": 3, "transaction": 5, "installment": 4}
 

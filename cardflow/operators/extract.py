@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.layouts import BARE_DATE_LINE, PASSES
+from ..functions.layouts import BARE_DATE_LINE, PASS_LITERALS, PASSES
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:
@@ -21,11 +21,14 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     removed from the page first.
     """
     df = pages.select("path", "page_no", F.translate("text", ",", "").alias("_rest"))
+    none = F.array().cast("array<string>")
     for kind, pattern in PASSES:
+        # A page without the pass's literal cannot match; skip both regexes.
+        hit = F.col("_rest").contains(PASS_LITERALS[kind])
         df = df.select(
             "*",
-            F.regexp_extract_all("_rest", F.lit(pattern), 0).alias(kind),
-        ).withColumn("_rest", F.regexp_replace("_rest", F.lit(pattern), ""))
+            F.when(hit, F.regexp_extract_all("_rest", F.lit(pattern), 0)).otherwise(none).alias(kind),
+        ).withColumn("_rest", F.when(hit, F.regexp_replace("_rest", F.lit(pattern), "")).otherwise(F.col("_rest")))
     return df.withColumnRenamed("_rest", "remainder")
 
 
