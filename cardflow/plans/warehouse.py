@@ -66,6 +66,29 @@ class Warehouse:
         row = self.read("ingest_ledger").agg(F.max("batch_id").alias("m")).first()
         return None if row is None or row["m"] is None else int(row["m"])
 
+    def create_tables(self, names=BATCHED_TABLES + ("merchant_dim",)) -> None:
+        """Create each table empty, with its schema, where it does not exist yet."""
+        for name in names:
+            empty = self.spark.createDataFrame([], self.schema(name))
+            writer = empty.write.mode("ignore")
+            if name in BATCHED_TABLES:
+                writer = writer.partitionBy("batch_id")
+            writer.parquet(self.path(name))
+
+    def reset(self, names=BATCHED_TABLES) -> None:
+        """Empty the fact, reject, outcome and ledger tables together.
+
+        The ledger is emptied with the facts, so the next ingest loads every
+        file in the folder once instead of skipping files whose rows are gone.
+        """
+        for name in names:
+            self.replace(name, self.spark.createDataFrame([], self.schema(name)))
+
+    def register_temp_views(self, names=BATCHED_TABLES + ("merchant_dim",)) -> None:
+        """Expose the tables to Spark SQL under their names for this session."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
     def import_tables(self, tables, names) -> None:
         """Copy tables (a :class:`~cardflow.sources.tables.Tables`) into the warehouse."""
         for name in names:

@@ -115,3 +115,18 @@ def test_stream_matches_batch(spark, tmp_path):
         return {n: Counter(tuple(r) for r in wh.read(n).drop("batch_id").collect()) for n in (*FACT_TABLES, "statement_rejects")}
 
     assert facts(wh_s) == facts(wh_b)
+
+
+def test_create_reset_and_sql_views(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create_tables()
+    wh.register_temp_views()
+    assert spark.sql("SELECT count(*) FROM card_transactions").first()[0] == 0
+    I.ingest_new_statements(landing(spark), wh)
+    wh.create_tables()  # existing tables are left as they are
+    wh.register_temp_views()
+    assert spark.sql("SELECT count(*) FROM card_transactions").first()[0] == 2
+    wh.reset()
+    assert wh.read("card_transactions").count() == 0 and wh.read("ingest_ledger").count() == 0
+    again = I.ingest_new_statements(landing(spark), wh)
+    assert again.count() == 4 and {r["batch_id"] for r in again.collect()} == {0}
