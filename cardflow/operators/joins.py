@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, computed: bool = False) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The bound is proven by a bounded count (it stops reading after
-    ``max_rows + 1`` rows), not assumed from file sizes.
+    ``max_rows + 1`` rows), not assumed from file sizes.  With ``computed``
+    the frame (an aggregate over a large table) is first checkpointed to the
+    shared checkpoint folder, so the count and the join read one stored
+    result instead of computing the aggregate twice.
     """
+    if computed:
+        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

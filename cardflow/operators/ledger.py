@@ -17,7 +17,7 @@ def recorded_paths(ledger: DataFrame) -> DataFrame:
 
 def find_new_statement_files(files: DataFrame, ledger: DataFrame, glob: str = DEFAULT_STATEMENT_GLOB) -> DataFrame:
     """Listed statement files whose exact path is not in the ledger."""
-    return list_statement_files(files, glob).join(small_side(recorded_paths(ledger)), "path", "left_anti")
+    return list_statement_files(files, glob).join(small_side(recorded_paths(ledger), computed=True), "path", "left_anti")
 
 
 FIND_NEW_STATEMENT_FILES_SQL = """
@@ -64,7 +64,7 @@ def ledger_folder_reconciliation(ledger: DataFrame, files: DataFrame, payments:
 
 def late_arriving_files(files: DataFrame, ledger: DataFrame, glob: str = DEFAULT_STATEMENT_GLOB) -> DataFrame:
     """New files older than the newest already-processed file in the folder."""
-    recorded = small_side(recorded_paths(ledger))
+    recorded = small_side(recorded_paths(ledger), computed=True)
     newest = files.select("path", "modification_time").join(recorded, "path", "left_semi").agg(F.max("modification_time").alias("newest_processed"))
     new_files = find_new_statement_files(files, ledger, glob)
     # ``newest`` is a global aggregate: exactly one row, so broadcasting it is free.

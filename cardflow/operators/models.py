@@ -165,7 +165,7 @@ def transaction_anomaly_scores(transactions: DataFrame, dim: DataFrame) -> DataF
         F.percentile_approx(F.unix_seconds("posted_at"), [0.01, 0.99], 1000).alias("_span"),
     )
     dim_keys = small_side(dim.where(F.col("match_key").isNotNull()).select(F.col("match_key").alias("merchant_key")).distinct().withColumn("_mapped", F.lit(True)))
-    j = t.join(small_side(stats), "merchant_key", "left").join(dim_keys, "merchant_key", "left")
+    j = t.join(small_side(stats, computed=True), "merchant_key", "left").join(dim_keys, "merchant_key", "left")
     iqr = F.greatest(F.col("_q")[2] - F.col("_q")[0], F.lit(0.1))
     amount_score = F.when(F.col("_n") >= 5, F.least(F.abs(la - F.col("_q")[1]) / (3 * iqr), F.lit(1.0))).otherwise(F.lit(0.0))
     magnitude = F.round(F.abs("amount") * F.col("cashback_rate"), 2)

@@ -371,7 +371,7 @@ def category_merchant_share(enriched: DataFrame) -> DataFrame:
     e = enriched.where(F.col("posted_at").isNotNull() & F.col("amount").isNotNull())
     per_key = e.groupBy(F.year("posted_at").alias("year"), "category", "merchant_key").agg(F.sum("amount").alias("spend"))
     totals = per_key.groupBy(F.col("year").alias("_y"), F.col("category").alias("_c")).agg(F.sum("spend").alias("_total"))
-    joined = per_key.join(small_side(totals), (F.col("year") == F.col("_y")) & F.col("category").eqNullSafe(F.col("_c")), "left")
+    joined = per_key.join(small_side(totals, computed=True), (F.col("year") == F.col("_y")) & F.col("category").eqNullSafe(F.col("_c")), "left")
     share = F.when(F.col("_total") != 0, F.col("spend").cast("double") / F.col("_total").cast("double"))
     return joined.select("year", "category", "merchant_key", "spend", share.alias("share"))
 
@@ -389,7 +389,7 @@ def large_purchase_outliers(transactions: DataFrame, factor: int = 10, min_purch
     medians = counts.groupBy("merchant_key").agg(
         F.sum("_n").alias("_purchases"), F.percentile("_cents", F.lit(0.5), F.col("_n")).alias("_median_cents")
     ).where(F.col("_purchases") >= min_purchases)
-    joined = p.join(small_side(medians.select("merchant_key", "_median_cents")), "merchant_key")
+    joined = p.join(small_side(medians.select("merchant_key", "_median_cents"), computed=True), "merchant_key")
     out = joined.where(cents.cast("double") > F.col("_median_cents") * factor)
     return out.select(
         "posted_at", "description", "merchant_key", "amount", "path", "page_no", "record_no",
