@@ -7,6 +7,8 @@ retried with the same id and overwrites its own partial output.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from ..functions.columns import DEFAULT_STATEMENT_GLOB
 from ..operators.ledger import find_new_statement_files
 from ..operators.statements import StatementExtraction
 from ..sources.statements import spread_files
-from .warehouse import FACT_TABLES, Warehouse
+from .warehouse import Warehouse
 
 OUTCOME_COLUMNS = ["path", "batch_id", "status", "payments", "transactions", "installments", "rejects"]
 
@@ -35,16 +37,22 @@ def load_batch(files: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame:
     ex.scan = ex.scan.persist(StorageLevel.MEMORY_AND_DISK)
     ex.typed = ex.typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Fill the caches once, then write the five outputs as concurrent Spark
+        # jobs: they only read the cached frames and go to separate folders.
+        ex.file_status.count()
+        ex.typed.count()
         bid = F.lit(batch_id).cast("long").alias("batch_id")
         outputs = {
             "card_payments": ex.payments(),
             "card_transactions": ex.transactions(),
             "card_installments": ex.installments(),
+            "statement_rejects": ex.rejects(),
+            "file_loads": ex.file_outcomes(),
         }
-        for name in FACT_TABLES:
-            wh.write_batch(name, outputs[name].select("*", bid), batch_id)
-        wh.write_batch("statement_rejects", ex.rejects().select("*", bid), batch_id)
-        wh.write_batch("file_loads", ex.file_outcomes().select("*", bid), batch_id)
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            pending = [pool.submit(wh.write_batch, name, df.select("*", bid), batch_id) for name, df in outputs.items()]
+            for job in pending:
+                job.result()
     finally:
         ex.typed.unpersist()
         ex.scan.unpersist()
