@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import DEFAULT_STATEMENT_GLOB
 from ..operators.ledger import find_new_statement_files
 from ..operators.statements import StatementExtraction
-from ..sources.statements import spread_files
+from ..sources.statements import binary_file_folder, spread_files
 from .warehouse import Warehouse
 
 OUTCOME_COLUMNS = ["path", "batch_id", "status", "payments", "transactions", "installments", "rejects"]
@@ -81,6 +81,30 @@ def ingest_new_statements(files: DataFrame, wh: Warehouse, glob: str = DEFAULT_S
     return outcomes
 
 
+def ingest_landing_folder(spark, folder: str, wh: Warehouse, glob: str = DEFAULT_STATEMENT_GLOB, recursive: bool = False) -> DataFrame:
+    """Ingest a folder of statement files, reading the bytes of new files only.
+
+    The folder is listed with Spark's ``binaryFile`` source without its
+    ``content`` column, so listing reads no file bytes; the listing is
+    anti-joined with the ledger, and only the new paths are read in full.
+    The new paths pass through the driver as a file list, as any file source's
+    listing does.
+    """
+    listing = binary_file_folder(spark, folder, glob, recursive)
+    ledger = wh.read("ingest_ledger")
+    new_paths = [r["path"] for r in find_new_statement_files(listing, ledger, glob).select("path").collect()]
+    if not new_paths:
+        return wh.spark.createDataFrame([], wh.read("file_loads").select(*OUTCOME_COLUMNS).schema)
+    files = spark.read.format("binaryFile").load(new_paths).select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content"
+    )
+    last = wh.last_batch()
+    batch_id = 0 if last is None else last + 1
+    outcomes = load_batch(spread_files(files), wh, batch_id)
+    wh.write_batch("ingest_ledger", outcomes.select("path", F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
+    return outcomes
+
+
 def reprocess_batch(files: DataFrame, wh: Warehouse, batch_id: int | None = None) -> DataFrame:
     """Re-extract the files of one recorded batch and replace that batch's rows.
 

@@ -130,3 +130,19 @@ def test_create_reset_and_sql_views(spark, tmp_path):
     assert wh.read("card_transactions").count() == 0 and wh.read("ingest_ledger").count() == 0
     again = I.ingest_new_statements(landing(spark), wh)
     assert again.count() == 4 and {r["batch_id"] for r in again.collect()} == {0}
+
+
+def test_landing_folder_reads_only_new_files(spark, tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    (folder / "a.pdf").write_text(PAGE_A + "\f" + PAGE_B)
+    (folder / "notes.txt").write_text(PAGE_A)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    first = {r["path"].rsplit("/", 1)[1]: r["transactions"] for r in I.ingest_landing_folder(spark, str(folder), wh).collect()}
+    assert first == {"a.pdf": 1}
+    (folder / "b.PDF").write_text(PAGE_A)
+    (folder / "a.pdf").write_text("edited later; the recorded path is not read again")
+    second = {r["path"].rsplit("/", 1)[1]: (r["batch_id"], r["transactions"]) for r in I.ingest_landing_folder(spark, str(folder), wh).collect()}
+    assert second == {"b.PDF": (1, 1)}
+    assert I.ingest_landing_folder(spark, str(folder), wh).count() == 0
+    assert wh.read("card_transactions").count() == 2
