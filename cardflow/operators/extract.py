@@ -40,9 +40,12 @@ def records(scan: DataFrame, keep: tuple = (), outer: bool = False) -> DataFrame
     ``outer`` a page without records still gives one row, with NULL record
     columns.
     """
-    tagged = [F.transform(kind, _tagger(kind)) for kind, _ in PASSES]
-    gen = F.inline_outer if outer else F.inline
-    return scan.select("path", "page_no", *keep, gen(F.concat(*tagged)))
+    tagged = F.concat(*[F.transform(kind, _tagger(kind)) for kind, _ in PASSES])
+    if not outer:
+        return scan.select("path", "page_no", *keep, F.inline(tagged))
+    # Outer: also number the rows of a page, so its first row can be told apart.
+    rows = scan.select("path", "page_no", *keep, F.posexplode_outer(tagged).alias("_pos", "_rec"))
+    return rows.select("path", "page_no", *keep, "_pos", "_rec.kind", "_rec.record_no", "_rec.raw")
 
 
 def _tagger(kind: str):

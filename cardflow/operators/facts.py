@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..functions.layouts import FIELD_COUNTS
 from ..schemas import INSTALLMENT_COLUMNS, LINEAGE_COLUMNS, PAYMENT_COLUMNS, TRANSACTION_COLUMNS
-from .extract import leftover_date_lines
+from .extract import leftover_date_lines, records, split_fields
 
 
 def _field(i: int):
@@ -68,13 +68,21 @@ def installments(typed: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("description", "location").select(*INSTALLMENT_COLUMNS, *LINEAGE_COLUMNS)
 
 
-def rejects(decode_errors: DataFrame, scan: DataFrame, typed: DataFrame) -> DataFrame:
-    """``path, page_no, reason, raw`` for everything that did not become a fact."""
+def rejects(decode_errors: DataFrame, scan: DataFrame) -> DataFrame:
+    """``path, page_no, reason, raw`` for everything that did not become a fact.
+
+    One pass over the page scan: every page yields at least one typed row; its
+    first row carries the page's unmatched date lines and every record with a
+    reason carries itself, so a single generator emits all page-level rejects.
+    """
     undecodable = decode_errors.select(
         "path", F.lit(None).cast("int").alias("page_no"), F.lit("decode_error").alias("reason"), F.lit(None).cast("string").alias("raw")
     )
-    unmatched = scan.select("path", "page_no", F.explode(leftover_date_lines()).alias("raw")).select(
-        "path", "page_no", F.lit("unmatched").alias("reason"), "raw"
-    )
-    bad_records = typed.where(F.col("reason").isNotNull()).select("path", "page_no", "reason", "raw")
-    return undecodable.unionByName(unmatched).unionByName(bad_records)
+    pages = scan.select("*", leftover_date_lines().alias("_lines"))
+    typed = typed_records(split_fields(records(pages, keep=("_lines",), outer=True)))
+    none = F.array().cast("array<struct<reason:string,raw:string>>")
+    first_row = F.coalesce(F.col("_pos") == 0, F.lit(True))
+    unmatched = F.when(first_row, F.transform("_lines", lambda line: F.struct(F.lit("unmatched").alias("reason"), line.alias("raw"))))
+    bad = F.when(F.col("reason").isNotNull(), F.array(F.struct(F.col("reason").alias("reason"), F.col("raw").alias("raw"))))
+    page_rejects = typed.select("path", "page_no", F.inline(F.concat(F.coalesce(unmatched, none), F.coalesce(bad, none))))
+    return undecodable.unionByName(page_rejects)

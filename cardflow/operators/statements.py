@@ -66,7 +66,7 @@ class StatementExtraction:
         return FX.installments(self.typed)
 
     def rejects(self) -> DataFrame:
-        return FX.rejects(self.decode_errors, self.scan, self.typed)
+        return FX.rejects(self.decode_errors, self.scan)
 
     def remainders(self) -> DataFrame:
         return X.page_remainders(self.scan)
