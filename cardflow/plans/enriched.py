@@ -24,13 +24,14 @@ def _enriched_with_batch(transactions: DataFrame, dim: DataFrame) -> DataFrame:
 def rebuild_enriched(transactions: DataFrame, dim: DataFrame, wh: Warehouse) -> DataFrame:
     """Replace the enriched table of ``wh`` in full from the transactions and dimension.
 
-    The table is stored partitioned by the transaction's batch so later
+    The table is stored partitioned by the transaction's batch (rebalanced so
+    AQE sizes the files of each batch) so later
     refreshes can replace single batches; readers see the eleven columns.  The
     dimension used is kept as a snapshot for the next incremental refresh.
     """
     dim = materialize(dim.select(*MERCHANT_COLUMNS))
     out = _enriched_with_batch(transactions, dim)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(wh.path(ENRICHED))
+    out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(wh.path(ENRICHED))
     dim.write.mode("overwrite").parquet(wh.path(DIM_SNAPSHOT))
     return read_enriched(wh)
 
@@ -76,7 +77,7 @@ def refresh_enriched_incremental(transactions: DataFrame, dim: DataFrame, wh: Wa
     if null_touched:
         rows = rows.unionByName(tx.where(F.col("batch_id").isNull()))
     out = _enriched_with_batch(rows, new_dim)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(wh.path(ENRICHED))
+    out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(wh.path(ENRICHED))
     new_dim.write.mode("overwrite").parquet(wh.path(DIM_SNAPSHOT))
     return read_enriched(wh)
 
@@ -89,6 +90,8 @@ def write_enriched_by_month(enriched: DataFrame, target: str) -> DataFrame:
     """
     spark = enriched.sparkSession
     out = enriched.withColumn("month", C.month_start("posted_at"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(target)
+    # Rebalance by month: AQE sizes the write tasks (splitting a large month,
+    # merging small ones) so each month gets a few well-sized files.
+    out.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(target)
     back = spark.read.schema(out.schema).parquet(target)
     return back.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))

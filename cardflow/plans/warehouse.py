@@ -50,6 +50,8 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the whole table.  ``df`` must not be read from this table
         unless its lineage was cut first (see :func:`materialize`)."""
+        if name in BATCHED_TABLES:
+            df = df.hint("rebalance", "batch_id")
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if name in BATCHED_TABLES:
             writer = writer.partitionBy("batch_id")
