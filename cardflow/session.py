@@ -91,6 +91,9 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.autoBroadcastJoinThreshold": str(32 << 20),
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (running totals) lives in RocksDB on local disk, not the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 

@@ -16,9 +16,15 @@ from ..schemas import STATEMENT_FILES
 # File age beyond which the file source would ignore a new file (about 27,000 years).
 NO_MAX_FILE_AGE = "10000000d"
 
+# Statement files per micro-batch when reading a real landing folder, so a
+# backlog is taken in bounded batches rather than one batch of everything.
+DEFAULT_FILES_PER_TRIGGER = 10_000
+
 
 def statement_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.option("maxFileAge", NO_MAX_FILE_AGE)
+    if max_files_per_trigger is None and fmt == "binaryFile":
+        max_files_per_trigger = DEFAULT_FILES_PER_TRIGGER
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "binaryFile":
