@@ -68,16 +68,22 @@ def installments(typed: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("description", "location").select(*INSTALLMENT_COLUMNS, *LINEAGE_COLUMNS)
 
 
-def rejects(decode_errors: DataFrame, scan: DataFrame) -> DataFrame:
+def rejects(decode_errors: DataFrame, scan: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """``path, page_no, reason, raw`` for everything that did not become a fact.
 
-    One pass over the page scan: every page yields at least one typed row; its
-    first row carries the page's unmatched date lines and every record with a
-    reason carries itself, so a single generator emits all page-level rejects.
+    Without ``typed``: one pass over the page scan; every page yields at least
+    one typed row, its first row carries the page's unmatched date lines and
+    every record with a reason carries itself, so a single generator emits all
+    page-level rejects.  With ``typed`` (typed records already cached next to a
+    cached scan) the rejects are read from the two caches instead.
     """
     undecodable = decode_errors.select(
         "path", F.lit(None).cast("int").alias("page_no"), F.lit("decode_error").alias("reason"), F.lit(None).cast("string").alias("raw")
     )
+    if typed is not None:
+        unmatched = scan.select("path", "page_no", F.lit("unmatched").alias("reason"), F.explode(leftover_date_lines()).alias("raw"))
+        bad = typed.where(F.col("reason").isNotNull()).select("path", "page_no", "reason", "raw")
+        return undecodable.unionByName(unmatched).unionByName(bad)
     pages = scan.select("*", leftover_date_lines().alias("_lines"))
     typed = typed_records(split_fields(records(pages, keep=("_lines",), outer=True)))
     none = F.array().cast("array<struct<reason:string,raw:string>>")

@@ -65,13 +65,15 @@ class StatementExtraction:
     def installments(self) -> DataFrame:
         return FX.installments(self.typed)
 
-    def rejects(self) -> DataFrame:
-        return FX.rejects(self.decode_errors, self.scan)
+    def rejects(self, from_cached_typed: bool = False) -> DataFrame:
+        """All rejects; ``from_cached_typed`` reads them from :attr:`typed`
+        and :attr:`scan` when both are persisted, instead of re-typing."""
+        return FX.rejects(self.decode_errors, self.scan, self.typed if from_cached_typed else None)
 
     def remainders(self) -> DataFrame:
         return X.page_remainders(self.scan)
 
-    def file_outcomes(self) -> DataFrame:
+    def file_outcomes(self, rejects: DataFrame | None = None) -> DataFrame:
         """Per file: ``path, status, payments, transactions, installments, rejects``.
 
         One aggregation over a union of per-file markers, facts and rejects, so
@@ -83,7 +85,8 @@ class StatementExtraction:
             F.lit(None).cast("string").alias("item"),
         )
         facts = self.typed.where(F.col("reason").isNull()).select("path", F.lit(None).cast("string").alias("status"), F.col("kind").alias("item"))
-        rej = self.rejects().select("path", F.lit(None).cast("string").alias("status"), F.lit("reject").alias("item"))
+        rejects = rejects if rejects is not None else self.rejects()
+        rej = rejects.select("path", F.lit(None).cast("string").alias("status"), F.lit("reject").alias("item"))
         items = marker.unionByName(facts).unionByName(rej)
         item = F.col("item")
         return items.groupBy("path").agg(

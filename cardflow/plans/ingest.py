@@ -42,12 +42,13 @@ def load_batch(files: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame:
         ex.file_status.count()
         ex.typed.count()
         bid = F.lit(batch_id).cast("long").alias("batch_id")
+        rejects = ex.rejects(from_cached_typed=True)
         outputs = {
             "card_payments": ex.payments(),
             "card_transactions": ex.transactions(),
             "card_installments": ex.installments(),
-            "statement_rejects": ex.rejects(),
-            "file_loads": ex.file_outcomes(),
+            "statement_rejects": rejects,
+            "file_loads": ex.file_outcomes(rejects),
         }
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
             pending = [pool.submit(wh.write_batch, name, df.select("*", bid), batch_id) for name, df in outputs.items()]
