@@ -43,8 +43,9 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when nothing is configured (a local test run) is a fresh temporary
-    folder taken and registered as the checkpoint folder.
+    Only a local session without that setting (a test run on one machine)
+    gets a fresh temporary folder; a cluster session without it is an error,
+    since a machine-local folder is not visible to the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
         configured = tempfile.mkdtemp(prefix="cardflow-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

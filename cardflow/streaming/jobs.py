@@ -66,7 +66,7 @@ def ingest_statements_stream(spark: SparkSession, source: str, wh: Warehouse, ch
     records every file it has taken.
     """
     def process(batch: DataFrame, epoch: int) -> None:
-        files = batch.join(recorded_paths(wh.read("ingest_ledger")), "path", "left_anti")
+        files = batch.join(small_side(recorded_paths(wh.read("ingest_ledger")), computed=True), "path", "left_anti")
         load_batch(files, wh, epoch)
 
     _run(_statements(spark, source, fmt, glob, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)
