@@ -182,3 +182,38 @@ def transaction_anomaly_scores(transactions: DataFrame, dim: DataFrame) -> DataF
     reasons = F.filter(F.array(*[F.when(F.col(f"_{k}") > 0.5, F.lit(k)) for k in parts]), lambda x: x.isNotNull())
     cols = [c for c in transactions.columns]
     return scored.select(*cols, F.round(total, 4).alias("score"), reasons.alias("reasons"))
+
+
+def forecast_backtest(enriched: DataFrame, history_months: int = 12, months: int = 6) -> DataFrame:
+    """Forecast each of the last ``months`` months from the months before it only.
+
+    For every category and held-out month the same least-squares trend as
+    :func:`monthly_spend_forecast` is fitted over the ``history_months``
+    months before it; the result compares that forecast with the actual
+    spend.  Monthly totals are small (months x categories), so the held-out
+    months are a bounded list joined to them by month range.
+    """
+    monthly = enriched.where(F.col("posted_at").isNotNull() & F.col("amount").isNotNull()).groupBy(
+        C.month_start("posted_at").alias("month"), "category"
+    ).agg(F.sum("amount").alias("amount_total"))
+    monthly = monthly.withColumn("_i", F.year("month") * 12 + F.month("month") - 1).checkpoint(eager=True)
+    last = monthly.agg(F.max("_i")).first()[0]
+    if last is None:
+        return monthly.sparkSession.createDataFrame(
+            [], "category string, month date, forecast_amount decimal(20,2), actual_amount decimal(20,2), "
+                "error decimal(21,2), abs_pct_error double, history_months bigint"
+        )
+    targets = monthly.sparkSession.range(last - months + 1, last + 1).select(F.col("id").cast("int").alias("_t"))
+    window = monthly.join(F.broadcast(targets), (F.col("_i") < F.col("_t")) & (F.col("_i") >= F.col("_t") - history_months))
+    y, x = F.col("amount_total").cast("double"), F.col("_i").cast("double")
+    fit = window.groupBy("category", "_t").agg(
+        F.regr_slope(y, x).alias("_slope"), F.regr_intercept(y, x).alias("_intercept"), F.avg(y).alias("_mean"),
+        F.count(F.lit(1)).alias("history_months"),
+    )
+    forecast = F.coalesce(F.col("_intercept") + F.col("_slope") * F.col("_t"), F.col("_mean")).cast("decimal(20,2)")
+    f = fit.select("category", "_t", forecast.alias("forecast_amount"), "history_months").alias("f")
+    a = monthly.select(F.col("category").alias("_c"), F.col("_i").alias("_t2"), "month", F.col("amount_total").alias("actual_amount")).alias("a")
+    joined = f.join(a, F.col("f.category").eqNullSafe(F.col("a._c")) & (F.col("f._t") == F.col("a._t2")))
+    error = (F.col("forecast_amount") - F.col("actual_amount")).cast("decimal(21,2)")
+    ape = F.when(F.col("actual_amount") != 0, F.abs(error.cast("double") / F.col("actual_amount").cast("double")))
+    return joined.select("category", "month", "forecast_amount", "actual_amount", error.alias("error"), ape.alias("abs_pct_error"), "history_months")

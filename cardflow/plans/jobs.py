@@ -310,3 +310,7 @@ def monthly_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return MO.transaction_anomaly_scores(t.card_transactions, t.merchant_dim)
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return MO.forecast_backtest(_enriched(_tables(spark, folder)))

@@ -148,3 +148,17 @@ def test_forecast_and_anomalies_cover_inputs(spark, tables):
     scores = MO.transaction_anomaly_scores(tables.card_transactions, tables.merchant_dim)
     assert scores.count() == tables.card_transactions.count()
     assert scores.where(F.col("score") < 0).count() == 0
+
+
+def test_forecast_backtest_beats_naive_zero(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.01")
+    e = enrich(t.card_transactions, t.merchant_dim)
+    bt = MO.forecast_backtest(e).collect()
+    assert bt
+    months = {r["month"] for r in bt}
+    assert len(months) == 6
+    # Held-out accuracy: the trend forecast is far closer than forecasting nothing (error 100%).
+    errs = [r["abs_pct_error"] for r in bt if r["abs_pct_error"] is not None and r["history_months"] >= 6]
+    assert errs and sorted(errs)[len(errs) // 2] < 0.5
+    for r in bt:
+        assert r["error"] == r["forecast_amount"] - r["actual_amount"]
