@@ -44,7 +44,11 @@ def _key_tokens(transactions: DataFrame) -> DataFrame:
         "merchant_key", F.concat(F.lit("d:"), "w").alias("tok")
     )
     words = kw.unionByName(last).unionByName(dw).where(F.length("tok") > 3).distinct()
-    return words.groupBy("merchant_key").agg(F.collect_list("tok").alias("tokens"))
+    tokens = words.groupBy("merchant_key").agg(F.collect_list("tok").alias("tokens"))
+    # Every key keeps a row, with no tokens when all its words are too short.
+    return keys.join(tokens, "merchant_key", "left").select(
+        "merchant_key", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens")
+    )
 
 
 def category_labels(dim: DataFrame) -> DataFrame:

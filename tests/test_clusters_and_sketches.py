@@ -162,3 +162,13 @@ def test_forecast_backtest_beats_naive_zero(spark, data_root):
     assert errs and sorted(errs)[len(errs) // 2] < 0.5
     for r in bt:
         assert r["error"] == r["forecast_amount"] - r["actual_amount"]
+
+
+def test_classifier_covers_keys_without_tokens(spark, small_dir):
+    t = Tables(spark, small_dir)
+    extra = spark.createDataFrame(
+        [(None, "B2B SUPPLY 7", "B", None, None, None, None, None, None, None), (None, "X Y 1", "X Y", None, None, None, None, None, None, None)],
+        TRANSACTIONS,
+    )
+    out = {r["merchant_key"]: r["predicted_category"] for r in MO.merchant_category_classifier(t.card_transactions.unionByName(extra), t.merchant_dim).collect()}
+    assert "B" in out and "X Y" in out and out["B"] in MO.CATEGORIES
