@@ -82,14 +82,18 @@ def ingest_new_statements(files: DataFrame, wh: Warehouse, glob: str = DEFAULT_S
     return outcomes
 
 
-def ingest_landing_folder(spark, folder: str, wh: Warehouse, glob: str = DEFAULT_STATEMENT_GLOB, recursive: bool = False) -> DataFrame:
+def ingest_landing_folder(spark, folder: str, wh: Warehouse, glob: str = DEFAULT_STATEMENT_GLOB, recursive: bool = False,
+                          decoder=None) -> DataFrame:
     """Ingest a folder of statement files, reading the bytes of new files only.
 
     The folder is listed with Spark's ``binaryFile`` source without its
     ``content`` column, so listing reads no file bytes; the listing is
     anti-joined with the ledger, and only the new paths are read in full.
     The new paths pass through the driver as a file list, as any file source's
-    listing does.
+    listing does.  ``decoder`` turns file bytes into UTF-8 text with form feeds
+    between pages before extraction, for example
+    :func:`cardflow.sources.statements.pdf_text_pages` for PDF files; by
+    default the bytes are taken to be that text already.
     """
     listing = binary_file_folder(spark, folder, glob, recursive)
     ledger = wh.read("ingest_ledger")
@@ -101,7 +105,10 @@ def ingest_landing_folder(spark, folder: str, wh: Warehouse, glob: str = DEFAULT
     )
     last = wh.last_batch()
     batch_id = 0 if last is None else last + 1
-    outcomes = load_batch(spread_files(files), wh, batch_id)
+    files = spread_files(files)
+    if decoder is not None:
+        files = decoder(files)
+    outcomes = load_batch(files, wh, batch_id)
     wh.write_batch("ingest_ledger", outcomes.select("path", F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
     return outcomes
 

@@ -146,3 +146,18 @@ def test_landing_folder_reads_only_new_files(spark, tmp_path):
     assert second == {"b.PDF": (1, 1)}
     assert I.ingest_landing_folder(spark, str(folder), wh).count() == 0
     assert wh.read("card_transactions").count() == 2
+
+
+def test_landing_folder_with_a_decoder(spark, tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    # Made-up "encoded" statements for the test: the page text reversed byte for byte.
+    (folder / "a.pdf").write_bytes((PAGE_A + "\f" + PAGE_B).encode("utf-8")[::-1])
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def unreverse(files):
+        return files.withColumn("content", F.reverse(F.col("content")))
+
+    out = {r["path"].rsplit("/", 1)[1]: (r["payments"], r["transactions"], r["installments"]) for r in
+           I.ingest_landing_folder(spark, str(folder), wh, decoder=unreverse).collect()}
+    assert out == {"a.pdf": (1, 1, 1)}
