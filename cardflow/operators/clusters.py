@@ -64,15 +64,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
     edges = edges.checkpoint(eager=True)
     while True:
-        proposals = edges.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        spread = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label"))
+        proposals = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
+        )
+        spread = labels.select("node", "label", F.col("label").alias("old")).unionByName(proposals).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")
+        )
         jumped = spread.alias("a").join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+            F.col("a.node").alias("node"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+            F.col("a.old").alias("old"),
         )
-        new_labels = jumped.checkpoint(eager=True)
-        changed = new_labels.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+        # The round's labels are stored with the labels they replace, so the
+        # convergence test reads only this checkpoint.
+        rounded = jumped.checkpoint(eager=True)
+        labels = rounded.select("node", "label")
+        if rounded.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
 
 
