@@ -78,6 +78,11 @@ def refresh_enriched_incremental(transactions: DataFrame, dim: DataFrame, wh: Wa
         rows = rows.unionByName(tx.where(F.col("batch_id").isNull()))
     out = _enriched_with_batch(rows, new_dim)
     out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(wh.path(ENRICHED))
+    # Dynamic overwrite leaves a partition alone when it gets no rows: clear
+    # touched batches that no longer hold any transaction (one id per batch).
+    emptied = touched.where(F.col("batch_id").isNotNull()).join(rows.select("batch_id").distinct(), "batch_id", "left_anti")
+    for row in emptied.collect():
+        out.limit(0).drop("batch_id").write.mode("overwrite").parquet(f"{wh.path(ENRICHED)}/batch_id={int(row['batch_id'])}")
     new_dim.write.mode("overwrite").parquet(wh.path(DIM_SNAPSHOT))
     return read_enriched(wh)
 

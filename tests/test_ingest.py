@@ -161,3 +161,20 @@ def test_landing_folder_with_a_decoder(spark, tmp_path):
     out = {r["path"].rsplit("/", 1)[1]: (r["payments"], r["transactions"], r["installments"]) for r in
            I.ingest_landing_folder(spark, str(folder), wh, decoder=unreverse).collect()}
     assert out == {"a.pdf": (1, 1, 1)}
+
+
+def test_refresh_clears_batches_that_lost_their_rows(spark, tmp_path):
+    from cardflow.plans.enriched import rebuild_enriched, refresh_enriched_incremental
+    from cardflow.schemas import MERCHANTS, TRANSACTIONS
+
+    def tx(rows):
+        return spark.createDataFrame([(None, "d", k, None, None, None, None, None, None, b) for k, b in rows], TRANSACTIONS)
+
+    dim = spark.createDataFrame([("A", "a", "Rent", "", ""), ("B", "b", "Travel", "", "")], MERCHANTS)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rebuild_enriched(tx([("A", 0), ("B", 1), ("A", None)]), dim, wh)
+    new_dim = spark.createDataFrame([("A", "a", "Grocery", "", ""), ("B", "b", "Travel", "", "")], MERCHANTS)
+    current = tx([("A", 0), ("A", None), ("B", 2)])  # batch 1 was emptied, batch 2 is new
+    refreshed = refresh_enriched_incremental(current, new_dim, wh, [1, 2])
+    expected = rebuild_enriched(current, new_dim, Warehouse(spark, str(tmp_path / "full")))
+    assert Counter(tuple(r) for r in refreshed.collect()) == Counter(tuple(r) for r in expected.collect())
