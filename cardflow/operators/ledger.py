@@ -31,8 +31,9 @@ def ledger_folder_reconciliation(ledger: DataFrame, files: DataFrame, payments:
                                  transactions: DataFrame, installments: DataFrame) -> DataFrame:
     """One row per path in the folder or the ledger, with its ledger and fact status.
 
-    All inputs are unioned into one narrow frame and aggregated once by path;
-    the fact tables collapse to their distinct paths map-side.
+    All inputs are unioned into one narrow frame and aggregated once by path
+    (a single shuffle); the fact tables' rows collapse to their distinct paths
+    in the map-side partial aggregation.
     """
     def rows(df, in_folder, entry, fact):
         return df.select(
@@ -45,7 +46,7 @@ def ledger_folder_reconciliation(ledger: DataFrame, files: DataFrame, payments:
 
     folder = rows(files.select("path"), True, False, False)
     recorded = rows(ledger.where(F.col("path").isNotNull() & (F.col("path") != "")), False, True, False)
-    facts = [rows(t.select("path").where(F.col("path").isNotNull()).distinct(), False, False, True) for t in (payments, transactions, installments)]
+    facts = [rows(t.select("path").where(F.col("path").isNotNull()), False, False, True) for t in (payments, transactions, installments)]
     allrows = folder.unionByName(recorded)
     for f in facts:
         allrows = allrows.unionByName(f)
