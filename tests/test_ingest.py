@@ -178,3 +178,18 @@ def test_refresh_clears_batches_that_lost_their_rows(spark, tmp_path):
     refreshed = refresh_enriched_incremental(current, new_dim, wh, [1, 2])
     expected = rebuild_enriched(current, new_dim, Warehouse(spark, str(tmp_path / "full")))
     assert Counter(tuple(r) for r in refreshed.collect()) == Counter(tuple(r) for r in expected.collect())
+
+
+def test_pdf_decoder_needs_its_library(spark):
+    import importlib.util
+
+    import pytest
+
+    from cardflow.sources.statements import pdf_text_pages
+
+    files = files_frame(spark, [("a.pdf", PAGE_A)])
+    if importlib.util.find_spec("pypdf") is None:
+        with pytest.raises(RuntimeError, match="pypdf"):
+            pdf_text_pages(files)
+    else:
+        assert pdf_text_pages(files).columns == ["path", "modification_time", "length", "content"]
