@@ -22,8 +22,12 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, computed: boo
     """
     if computed:
         df = df.checkpoint(eager=True)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (a bounded count)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def global_row_number(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:

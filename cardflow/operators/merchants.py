@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..schemas import CATEGORIES, MERCHANT_COLUMNS, TRANSACTION_COLUMNS
-from .joins import small_side
+from .joins import BROADCAST_ROW_LIMIT, fits_broadcast, small_side
 
 
 def search_merchants(dim: DataFrame, pattern: str = "%Market%") -> DataFrame:
@@ -47,17 +47,34 @@ ORDER BY merchant_key
 """
 
 
-def enrich(transactions: DataFrame, dim: DataFrame, keep: list[str] | None = None) -> DataFrame:
+# Salt values per key when the dimension is too large to broadcast: a key
+# holding a third of all transactions is spread over this many join tasks.
+JOIN_SALTS = 16
+
+
+def enrich(transactions: DataFrame, dim: DataFrame, keep: list[str] | None = None,
+           max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Left outer join of transactions to the dimension on the exact key.
 
     Unmatched rows get five NULLs; a key mapped twice yields two rows.
     ``keep`` chooses the transaction columns carried (default: the six
-    business columns).
+    business columns).  A dimension within ``max_broadcast_rows`` is
+    broadcast.  A larger one is joined with salting: each transaction takes one
+    of ``JOIN_SALTS`` salts from a hash of its own columns (deterministic, so a
+    retried task routes rows the same way) and every dimension row is repeated
+    once per salt, so a hot key is split over many tasks and each transaction
+    still meets every dimension row of its key exactly once.
     """
     cols = keep or TRANSACTION_COLUMNS
-    d = small_side(dim.select(*MERCHANT_COLUMNS))
+    d = dim.select(*MERCHANT_COLUMNS)
     t = transactions.select(*cols)
-    return t.join(d, t["merchant_key"] == d["match_key"], "left").select(*[t[c] for c in cols], *[d[c] for c in MERCHANT_COLUMNS])
+    if fits_broadcast(d, max_broadcast_rows):
+        d = F.broadcast(d)
+        return t.join(d, t["merchant_key"] == d["match_key"], "left").select(*[t[c] for c in cols], *[d[c] for c in MERCHANT_COLUMNS])
+    ts = t.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(JOIN_SALTS)))
+    ds = d.withColumn("_dsalt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))).withColumn("_dsalt", F.col("_dsalt").cast("long"))
+    cond = (ts["merchant_key"] == ds["match_key"]) & (ts["_salt"] == ds["_dsalt"])
+    return ts.join(ds, cond, "left").select(*[ts[c] for c in cols], *[ds[c] for c in MERCHANT_COLUMNS])
 
 
 ENRICHED_SQL = """

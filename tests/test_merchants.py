@@ -92,3 +92,16 @@ def test_conflicts_and_audit(spark):
     assert (None, None, "null_key") in issues and (None, None, "off_list_category") in issues
     assert ("", "Other", "unused_key") in issues
     assert ("Dup", "Rent", "unused_key") not in issues
+
+
+def test_salted_join_equals_broadcast_join(spark, odd_dir):
+    from collections import Counter
+
+    from cardflow.schemas import LINEAGE_COLUMNS, TRANSACTION_COLUMNS
+    from cardflow.sources.tables import Tables
+
+    t = Tables(spark, odd_dir)
+    keep = TRANSACTION_COLUMNS + LINEAGE_COLUMNS
+    broadcast = M.enrich(t.card_transactions, t.merchant_dim, keep=keep)
+    salted = M.enrich(t.card_transactions, t.merchant_dim, keep=keep, max_broadcast_rows=0)
+    assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in broadcast.collect())
