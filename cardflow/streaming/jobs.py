@@ -89,6 +89,9 @@ def stream_enriched_transactions(spark: SparkSession, source: str, dim: DataFram
     return out.drop("epoch")
 
 
+TOTALS_STATE_PARTITIONS = 8
+
+
 def stream_monthly_category_totals(spark: SparkSession, source: str, dim: DataFrame, wh: Warehouse, checkpoint: str,
                                    glob: str = DEFAULT_STATEMENT_GLOB, fmt: str = "parquet",
                                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -109,7 +112,15 @@ def stream_monthly_category_totals(spark: SparkSession, source: str, dim: DataFr
     def process(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(process), checkpoint)
+    # The state holds one row per (month, category), so a few state partitions
+    # suffice at any input size; the number is fixed into the checkpoint when
+    # the query first starts.  Input is still combined on every input partition.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(TOTALS_STATE_PARTITIONS))
+    try:
+        _run(totals.writeStream.outputMode("complete").foreachBatch(process), checkpoint)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     return spark.read.parquet(target)
 
 
