@@ -84,7 +84,10 @@ def merchant_category_classifier(transactions: DataFrame, dim: DataFrame) -> Dat
     model = train_category_model(features, labels)
     dim_keys = small_side(dim.where(F.col("match_key").isNotNull()).select(F.col("match_key").alias("merchant_key")).distinct())
     unmapped = features.join(dim_keys, "merchant_key", "left_anti")
-    return predict_categories(model, unmapped)
+    # Predictions (one row per unmapped key) are stored, then the cached features released.
+    predicted = predict_categories(model, unmapped).checkpoint(eager=True)
+    features.unpersist()
+    return predicted
 
 
 def holdout_accuracy(transactions: DataFrame, dim: DataFrame, fraction: float = 0.1, seed: int = 7) -> float:
