@@ -172,3 +172,21 @@ def test_classifier_covers_keys_without_tokens(spark, small_dir):
     )
     out = {r["merchant_key"]: r["predicted_category"] for r in MO.merchant_category_classifier(t.card_transactions.unionByName(extra), t.merchant_dim).collect()}
     assert "B" in out and "X Y" in out and out["B"] in MO.CATEGORIES
+
+
+def test_anomaly_scores_rank_a_planted_outlier_first(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    rows = []
+    for i in range(30):
+        amount = D("10.00") + D(i % 5)
+        rows.append((dt.datetime(2024, 1 + i % 12, 1 + i % 27), f"SHOP {i}", "Corner Shop", D("0.020000"),
+                     (amount * D("0.02")).quantize(D("0.01")), amount, "p", 0, i, 1))
+    # A made-up suspicious purchase: a hundred times the usual amount, with a cashback that does not add up.
+    rows.append((dt.datetime(2024, 6, 3), "SHOP 99", "Corner Shop", D("0.020000"), D("5.00"), D("1200.00"), "p", 0, 99, 1))
+    t = spark.createDataFrame(rows, TRANSACTIONS)
+    d = spark.createDataFrame([("Corner Shop", "Corner Shop", "Grocery", "", "")], MERCHANTS)
+    top = MO.transaction_anomaly_scores(t, d).orderBy(F.col("score").desc()).first()
+    assert top["amount"] == D("1200.00")
+    assert "amount" in top["reasons"] and "cashback" in top["reasons"]
