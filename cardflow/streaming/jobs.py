@@ -205,3 +205,10 @@ def stream_batch_totals(spark: SparkSession, source: str, wh: Warehouse, checkpo
         F.sum("amount_total").cast("decimal(20,2)").alias("amount_total"),
         F.sum("cashback_total").cast("decimal(20,2)").alias("cashback_total"),
     )
+
+
+STREAM_BATCH_TOTALS_SQL = """
+SELECT batch_id, count(*) AS transactions, count(DISTINCT path) AS files,
+       sum(amount)::DECIMAL(20,2) AS amount_total, sum(cashback)::DECIMAL(20,2) AS cashback_total
+FROM card_transactions GROUP BY batch_id
+"""

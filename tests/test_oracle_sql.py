@@ -4,6 +4,8 @@ import pytest
 
 from cardflow.operators import ledger, merchants, reports, sketches
 from cardflow.plans import jobs
+from cardflow.streaming import jobs as stream_jobs
+from cardflow.streaming import runs
 
 from .oracle import assert_same_rows, spark_rows, sql_rows
 
@@ -42,6 +44,7 @@ CASES = [
     ("category_month_over_month", jobs.category_month_over_month, reports.CATEGORY_MONTH_OVER_MONTH_SQL, False),
     ("category_merchant_share", jobs.category_merchant_share, reports.CATEGORY_MERCHANT_SHARE_SQL, False),
     ("installment_missing_months", jobs.installment_missing_months, reports.INSTALLMENT_MISSING_MONTHS_SQL, False),
+    ("stream_batch_totals", runs.stream_batch_totals, stream_jobs.STREAM_BATCH_TOTALS_SQL, False),
 ]
 
 
