@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import leaks, packing, quality, repeats, simhash
+from . import cross_entropy, language, leaks, nearest, packing, quality, repeats, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +23,24 @@ def held_out_by_id(parts: int, rest: int) -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == rest, F.lit(False))
 
 
+def cross_entropy_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document is like the ones labelled good than like the whole corpus."""
+    docs = table(spark, folder, "documents")
+    return cross_entropy.score(docs, *cross_entropy.fit(docs, table(spark, folder, "labels").where("quality = 1")))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those whose language is known."""
+    docs, held_out = table(spark, folder, "documents"), held_out_by_id(4, 2)
+    trees = language.fit(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), trees).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors, by inner product, of every hundredth vector."""
+    return nearest.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from four fifths of the labelled ones."""
     docs = table(spark, folder, "documents")
