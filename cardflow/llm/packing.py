@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .common import slices
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 400_000
 # How the vocabulary's byte-level tokenizer splits text before it merges bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

@@ -20,7 +20,7 @@ from .common import slices
 FEATURES = 1 << 18
 _RUNS = re.compile(r"(.)\1+")
 _LETTERS = re.compile(r"[^\W\d_]")
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 250_000
 
 
 def _shape(word: str) -> str:
