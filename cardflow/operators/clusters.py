@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from .joins import small_side
 
 MIN_FUZZY_LENGTH = 8
@@ -61,8 +62,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Min-label propagation over the edges, followed each round by one pointer
     jump (label of the label).  Runs until a round changes nothing.
     """
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
-    edges = edges.checkpoint(eager=True)
+    labels = checkpointed(nodes.select(F.col("node"), F.col("node").alias("label")))
+    edges = checkpointed(edges)
     while True:
         proposals = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
@@ -77,7 +78,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         # The round's labels are stored with the labels they replace, so the
         # convergence test reads only this checkpoint.
-        rounded = jumped.checkpoint(eager=True)
+        rounded = checkpointed(jumped)
         labels = rounded.select("node", "label")
         if rounded.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
@@ -85,7 +86,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def merchant_key_clusters(transactions: DataFrame, dim: DataFrame) -> DataFrame:
     """``merchant_key, cluster_key, cluster_size`` for every non-blank key."""
-    keys = key_nodes(transactions, dim).withColumn("norm", norm("merchant_key")).checkpoint(eager=True)
+    keys = checkpointed(key_nodes(transactions, dim).withColumn("norm", norm("merchant_key")))
     norms = keys.select("norm").distinct()
     comps = connected_components(norms.select(F.col("norm").alias("node")), norm_edges(norms))
     keyed = keys.join(comps.withColumnRenamed("node", "norm"), "norm")

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 # Largest side, in rows, that is ever broadcast.  The merchant dimension is
 # hand-curated (thousands of rows); anything past this bound is shuffle-joined
 # and AQE's skew handling splits hot keys.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Largest side in bytes, as text: a limit for long paths and wide rows.
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, computed: bool = False) -> DataFrame:
@@ -21,13 +25,15 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, computed: boo
     result instead of computing the aggregate twice.
     """
     if computed:
-        df = df.checkpoint(eager=True)
+        df = checkpointed(df)
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (a bounded count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows and ``BROADCAST_BYTE_LIMIT`` bytes (one bounded pass)."""
+    size = F.octet_length(F.to_json(F.struct(*df.columns))) if df.columns else F.lit(0)
+    found = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
+    return found["rows"] <= max_rows and found["bytes"] <= BROADCAST_BYTE_LIMIT
 
 
 def global_row_number(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:
@@ -42,8 +48,8 @@ def global_row_number(df: DataFrame, order: list, name: str = "row_number") -> D
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    sorted_df = checkpointed(sorted_df)
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -146,3 +146,31 @@ DUPLICATE_STATEMENT_FILES_SQL = """
 SELECT min(path) AS first_path, list_sort(list(path)) AS paths, count(*) AS copies, octet_length(content) AS length
 FROM statement_files GROUP BY content HAVING count(*) >= 2
 """
+
+
+def statement_gaps_by_account(statements: DataFrame) -> DataFrame:
+    """Months of each account's span for which no statement file was received.
+
+    The span runs from the account's first to its last month.  ``listed`` tells whether a statement
+    was issued that month.  Rows are combined per account and month before anything else.
+    """
+    month = F.trunc("period_end", "month")
+    months = statements.where(F.col("period_end").isNotNull()).groupBy("account_no", month.alias("month")).agg(
+        F.max(F.coalesce(F.col("path") != "", F.lit(False))).alias("received")
+    )
+    spans = months.groupBy("account_no").agg(F.min("month").alias("first"), F.max("month").alias("last"), F.collect_list(F.struct("month", "received")).alias("seen"))
+    every = spans.select("account_no", "seen", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("missing_month"))
+    here = F.filter("seen", lambda m: m["month"] == F.col("missing_month"))
+    return every.withColumn("here", here).where((F.size("here") == 0) | ~F.col("here")[0]["received"]).select(
+        "account_no", "missing_month", (F.size("here") > 0).alias("listed")
+    )
+
+
+STATEMENT_GAPS_BY_ACCOUNT_SQL = """
+WITH m AS (SELECT account_no, date_trunc('month', period_end)::DATE AS mo, bool_or(coalesce(path, '') <> '') AS received
+           FROM account_statements WHERE period_end IS NOT NULL GROUP BY ALL),
+     s AS (SELECT account_no, unnest(generate_series(min(mo), max(mo), INTERVAL 1 MONTH))::DATE AS missing_month FROM m GROUP BY account_no)
+SELECT s.account_no, missing_month, m.mo IS NOT NULL AS listed
+FROM s LEFT JOIN m ON m.account_no IS NOT DISTINCT FROM s.account_no AND m.mo = missing_month
+WHERE NOT coalesce(m.received, false)
+"""

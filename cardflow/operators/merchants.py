@@ -33,11 +33,15 @@ def unmapped_merchant_keys(transactions: DataFrame, dim: DataFrame) -> DataFrame
 
     SQL three-valued logic is kept on purpose: a NULL dimension key empties the
     result, and a NULL transaction key survives only an empty dimension.
-    Spark plans this as a null-aware anti join against the broadcast keys.
+    Whether the dimension is empty or has a NULL key is settled first; what remains is an
+    ordinary anti join, which needs no broadcast.
     """
     keys = transactions.select("merchant_key").distinct()
-    dim_keys = small_side(dim.select("match_key").distinct())
-    return keys.where(~F.col("merchant_key").isin(dim_keys.select("match_key"))).orderBy("merchant_key")
+    rows = dim.agg(F.count(F.lit(1)).alias("all"), F.count("match_key").alias("known")).first()
+    if rows["all"]:
+        keys = keys.where(F.lit(rows["all"] == rows["known"]) & F.col("merchant_key").isNotNull())
+        keys = keys.join(dim.select(F.col("match_key").alias("merchant_key")), "merchant_key", "left_anti")
+    return keys.orderBy("merchant_key")
 
 
 UNMAPPED_MERCHANT_KEYS_SQL = """
@@ -301,3 +305,44 @@ SELECT a.*,
   END AS action
 FROM a
 """
+
+
+def merchant_category_drift(transactions: DataFrame, earlier: DataFrame, dim: DataFrame) -> DataFrame:
+    """Keys whose set of categories differs between two dimension snapshots, with the spend that moved.
+
+    One row per drifted key and category in either snapshot.  Transactions are summed per key
+    before any join, so a hot key meets the dimension as one row.  A mapping that is
+    repeated counts its key's spend each time, as enriched rows do.
+    """
+    spent = transactions.where(F.col("merchant_key").isNotNull()).groupBy("merchant_key").agg(
+        F.count(F.lit(1)).alias("transactions"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount")
+    )
+
+    def categories(snapshot: DataFrame, name: str) -> DataFrame:
+        mapped = snapshot.groupBy(F.col("match_key").alias("merchant_key"), "category").agg(F.count(F.lit(1)).alias("times"))
+        enriched = spent.join(mapped, "merchant_key", "left")
+        return enriched.select("merchant_key", "category", "transactions", (F.col("amount") * F.coalesce("times", F.lit(1))).alias("amount"), F.lit(name).alias("side"))
+
+    both = categories(earlier, "before").unionByName(categories(dim, "after"))
+    side = lambda name: F.coalesce(F.sum(F.when(F.col("side") == name, F.col("amount"))), F.lit(0)).cast("decimal(20,2)")
+    per_category = both.groupBy("merchant_key", "category").agg(
+        F.first("transactions").alias("transactions"), side("before").alias("amount_before"), side("after").alias("amount_after"), F.count_distinct("side").alias("sides")
+    )
+    drifted = per_category.where(F.col("sides") < 2).select("merchant_key").distinct()
+    return per_category.join(drifted, "merchant_key", "left_semi").select(
+        "merchant_key", "category", "transactions", "amount_before", "amount_after", (F.col("amount_after") - F.col("amount_before")).cast("decimal(21,2)").alias("moved")
+    )
+
+
+MERCHANT_CATEGORY_DRIFT_SQL = """
+WITH b AS (SELECT t.merchant_key k, d.category c, coalesce(sum(amount), 0) a FROM card_transactions t
+           LEFT JOIN merchant_dim_earlier d ON t.merchant_key = d.match_key WHERE t.merchant_key IS NOT NULL GROUP BY ALL),
+     n AS (SELECT t.merchant_key k, d.category c, coalesce(sum(amount), 0) a FROM card_transactions t
+           LEFT JOIN merchant_dim d ON t.merchant_key = d.match_key WHERE t.merchant_key IS NOT NULL GROUP BY ALL),
+     j AS (SELECT coalesce(b.k, n.k) k, coalesce(b.c, n.c) c, b.a ba, n.a na, b.k IS NULL OR n.k IS NULL AS differs
+           FROM b FULL JOIN n ON b.k = n.k AND b.c IS NOT DISTINCT FROM n.c),
+     r AS (SELECT merchant_key, count(*) AS rows FROM card_transactions GROUP BY merchant_key)
+SELECT k AS merchant_key, c AS category, rows AS transactions, coalesce(ba, 0)::DECIMAL(20,2) AS amount_before,
+       coalesce(na, 0)::DECIMAL(20,2) AS amount_after, (coalesce(na, 0) - coalesce(ba, 0))::DECIMAL(21,2) AS moved
+FROM j JOIN r ON r.merchant_key = k WHERE k IN (SELECT k FROM j WHERE differs)
+"""

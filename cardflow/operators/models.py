@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..schemas import CATEGORIES, MERCHANT_COLUMNS
+from ..session import checkpointed
 from .joins import small_side
 
 HASH_FEATURES = 1 << 18
+# A word of the key counts as often as this many other words: towns and receipt numbers say little about a category.
+KEY_WORD_WEIGHT = 10
 
 
 def _key_tokens(transactions: DataFrame) -> DataFrame:
-    """``merchant_key, tokens``: words of the key, its last word, and the name words of its descriptions.
+    """``merchant_key, tokens``: words of the key, its last word, all words of its descriptions, its rates and amounts.
 
     The last word of a key ("Foods", "Hotel", "Apartments") carries most of
     the category signal, so it is a feature of its own.  Description words are
-    taken from the merchant-name part (before the first digit) and
+    taken from the whole text, with every digit as 0.  Amounts count by their power of two.  Tokens are
     deduplicated per key by a distributed distinct before they are gathered,
     so a hot key contributes its vocabulary, not its rows.
     """
@@ -39,13 +42,17 @@ def _key_tokens(transactions: DataFrame) -> DataFrame:
     last = keys.select(
         "merchant_key", F.concat(F.lit("l:"), F.try_element_at(F.filter(key_words, lambda w: w != ""), F.lit(-1))).alias("tok")
     ).where(F.col("tok").isNotNull())
-    name_part = F.regexp_extract(F.lower("description"), "^([^0-9]*)", 1)
-    dw = t.select("merchant_key", F.explode(F.split(name_part, "[^a-z]+")).alias("w")).select(
-        "merchant_key", F.concat(F.lit("d:"), "w").alias("tok")
+    words_of = F.split(F.regexp_replace(F.lower("description"), "[0-9]", "0"), r"[^\p{L}0]+")
+    dw = t.select("merchant_key", F.explode(F.transform(words_of, lambda w: F.concat(F.lit("d:"), w))).alias("tok"))
+    size = F.floor(F.log2(F.abs(F.col("amount").cast("double")) + 1)).cast("string")
+    values = F.array(F.concat(F.lit("r:"), F.col("cashback_rate").cast("string")), F.concat(F.lit("a:"), size))
+    vw = t.select("merchant_key", F.explode(values).alias("tok")).where(F.col("tok").isNotNull())
+    words = kw.unionByName(last).unionByName(dw).unionByName(vw).where(F.length("tok") > 2).distinct()
+    of_key = F.col("tok").rlike("^[kl]:")
+    tokens = words.withColumn("tok", F.explode(F.array_repeat("tok", F.when(of_key, KEY_WORD_WEIGHT).otherwise(1)))).groupBy("merchant_key").agg(
+        F.collect_list("tok").alias("tokens")
     )
-    words = kw.unionByName(last).unionByName(dw).where(F.length("tok") > 3).distinct()
-    tokens = words.groupBy("merchant_key").agg(F.collect_list("tok").alias("tokens"))
-    # Every key keeps a row, with no tokens when all its words are too short.
+    # Every key keeps a row, with no tokens when it has no words.
     return keys.join(tokens, "merchant_key", "left").select(
         "merchant_key", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens")
     )
@@ -85,7 +92,7 @@ def merchant_category_classifier(transactions: DataFrame, dim: DataFrame) -> Dat
     dim_keys = small_side(dim.where(F.col("match_key").isNotNull()).select(F.col("match_key").alias("merchant_key")).distinct())
     unmapped = features.join(dim_keys, "merchant_key", "left_anti")
     # Predictions (one row per unmapped key) are stored, then the cached features released.
-    predicted = predict_categories(model, unmapped).checkpoint(eager=True)
+    predicted = checkpointed(predict_categories(model, unmapped))
     features.unpersist()
     return predicted
 
@@ -102,22 +109,38 @@ def holdout_accuracy(transactions: DataFrame, dim: DataFrame, fraction: float =
     return float(row["acc"]) if row["acc"] is not None else float("nan")
 
 
-def monthly_spend_forecast(enriched: DataFrame, history_months: int = 12) -> DataFrame:
-    """Next month's spend per category: a least-squares trend over the recent months.
+def _monthly_totals(enriched: DataFrame) -> DataFrame:
+    """``category, month, _i, amount_total`` for every month from a category's first to the last of all; 0 without spend.
 
-    Per category the monthly totals of the last ``history_months`` months up to
-    the latest month in the data are fitted with ``regr_slope`` and
+    ``_i`` counts months.  The result has one row per category and month and is stored, since it is read several times.
+    """
+    spent = checkpointed(
+        enriched.where(F.col("posted_at").isNotNull() & F.col("amount").isNotNull())
+        .groupBy(C.month_start("posted_at").alias("month"), "category").agg(F.sum("amount").alias("amount_total"))
+        .withColumn("_i", F.year("month") * 12 + F.month("month") - 1)
+    )
+    last = spent.agg(F.max("_i")).first()[0]
+    months = spent.groupBy("category").agg(F.min("_i").alias("_first")).select(
+        F.col("category").alias("c"), F.explode(F.sequence("_first", F.lit(last).cast("int"))).alias("i")
+    )
+    filled = months.join(spent, F.col("c").eqNullSafe(F.col("category")) & (F.col("i") == F.col("_i")), "left")
+    return filled.select(
+        F.col("c").alias("category"), F.make_date((F.col("i") / 12).cast("int"), F.col("i") % 12 + 1, F.lit(1)).alias("month"),
+        F.col("i").alias("_i"), F.coalesce("amount_total", F.lit(0)).cast(spent.schema["amount_total"].dataType).alias("amount_total"),
+    )
+
+
+def monthly_spend_forecast(enriched: DataFrame) -> DataFrame:
+    """Next month's spend per category: a least-squares trend over its whole history.
+
+    Per category the monthly totals from its first month to the latest month in
+    the data, 0 where nothing was spent, are fitted with ``regr_slope`` and
     ``regr_intercept``; the forecast is the trend's value one month later,
     with the residual standard deviation as a spread.  Categories with a
     single month fall back to that month's total.
     """
-    monthly = enriched.where(F.col("posted_at").isNotNull() & F.col("amount").isNotNull()).groupBy(
-        C.month_start("posted_at").alias("month"), "category"
-    ).agg(F.sum("amount").alias("amount_total"))
-    idx = F.year("month") * 12 + F.month("month") - 1
-    monthly = monthly.withColumn("_i", idx)
-    last = monthly.select(F.max("_i")).scalar()
-    recent = monthly.where(F.col("_i") > last - history_months)
+    recent = _monthly_totals(enriched)
+    last = recent.select(F.max("_i")).scalar()
     y = F.col("amount_total").cast("double")
     fit = recent.groupBy("category").agg(
         F.regr_slope(y, F.col("_i").cast("double")).alias("_slope"),
@@ -161,28 +184,40 @@ def transaction_anomaly_scores(transactions: DataFrame, dim: DataFrame) -> DataF
       * rate: a rate not used by most of the key's rows;
       * unmapped: the key has no dimension row;
       * date: the date is missing, or falls far outside the key's usual span.
-    ``reasons`` lists the components above 0.5.
+    ``reasons`` lists the components above 0.5.  Keys with too few rows of their own for a
+    distribution (under 5; for dates under 20) are compared with that of all transactions, and their
+    rates with the rates that at least 1% of all rows have.
     """
     t = transactions
     la = F.log1p(F.abs(F.col("amount").cast("double")))
     stats = t.where(F.col("merchant_key").isNotNull() & F.col("amount").isNotNull()).groupBy("merchant_key").agg(
         F.percentile_approx(la, [0.25, 0.5, 0.75], 1000).alias("_q"),
         F.count(F.lit(1)).alias("_n"),
-        F.mode("cashback_rate").alias("_usual_rate"),
+        F.mode("cashback_rate", True).alias("_usual_rate"),
         F.percentile_approx(F.unix_seconds("posted_at"), [0.01, 0.99], 1000).alias("_span"),
     )
     dim_keys = small_side(dim.where(F.col("match_key").isNotNull()).select(F.col("match_key").alias("merchant_key")).distinct().withColumn("_mapped", F.lit(True)))
     j = t.join(small_side(stats, computed=True), "merchant_key", "left").join(dim_keys, "merchant_key", "left")
-    iqr = F.greatest(F.col("_q")[2] - F.col("_q")[0], F.lit(0.1))
-    amount_score = F.when(F.col("_n") >= 5, F.least(F.abs(la - F.col("_q")[1]) / (3 * iqr), F.lit(1.0))).otherwise(F.lit(0.0))
+    overall = t.agg(
+        F.percentile_approx(la, [0.25, 0.5, 0.75], 1000).alias("_all_q"), F.percentile_approx(F.unix_seconds("posted_at"), [0.01, 0.99], 1000).alias("_all_span")
+    )
+    per_rate = t.groupBy("cashback_rate").agg(F.count(F.lit(1)).alias("_r"))
+    common = per_rate.where(F.col("_r") >= 0.01 * F.lit(t.count())).agg(F.collect_set("cashback_rate").alias("_common_rates"))
+    j = j.crossJoin(F.broadcast(overall.crossJoin(common)))  # one row
+    n = F.coalesce("_n", F.lit(0))
+    q = F.when(n >= 5, F.col("_q")).otherwise(F.col("_all_q"))
+    span = F.when(n >= 20, F.col("_span")).otherwise(F.col("_all_span"))
+    iqr = F.greatest(q[2] - q[0], F.lit(0.1))
+    amount_score = F.coalesce(F.least(F.abs(la - q[1]) / (3 * iqr), F.lit(1.0)), F.lit(0.0))
     magnitude = F.round(F.abs("amount") * F.col("cashback_rate"), 2)
     expected = F.when(F.col("amount") < 0, -magnitude).otherwise(magnitude)
     cashback_score = F.when(F.col("cashback").isNotNull() & expected.isNotNull() & (F.col("cashback") != expected), F.lit(1.0)).otherwise(F.lit(0.0))
-    rate_score = F.when((F.col("_n") >= 5) & ~F.col("cashback_rate").eqNullSafe(F.col("_usual_rate")), F.lit(0.6)).otherwise(F.lit(0.0))
+    usual = F.when(n >= 5, F.col("cashback_rate").eqNullSafe(F.col("_usual_rate"))).otherwise(F.coalesce(F.array_contains("_common_rates", F.col("cashback_rate")), F.lit(True)))
+    rate_score = F.when(~usual, F.lit(0.6)).otherwise(F.lit(0.0))
     unmapped_score = F.when(F.col("merchant_key").isNotNull() & F.col("_mapped").isNull(), F.lit(0.3)).otherwise(F.lit(0.0))
     ts = F.unix_seconds("posted_at")
-    outside = (ts < F.col("_span")[0] - 90 * 86400) | (ts > F.col("_span")[1] + 90 * 86400)
-    date_score = F.when(F.col("posted_at").isNull(), F.lit(1.0)).when((F.col("_n") >= 20) & outside, F.lit(0.7)).otherwise(F.lit(0.0))
+    outside = (ts < span[0] - 90 * 86400) | (ts > span[1] + 90 * 86400)
+    date_score = F.when(F.col("posted_at").isNull(), F.lit(1.0)).when(outside, F.lit(0.7)).otherwise(F.lit(0.0))
     parts = {"amount": amount_score, "cashback": cashback_score, "rate": rate_score, "unmapped": unmapped_score, "date": date_score}
     scored = j.select("*", *[c.alias(f"_{k}") for k, c in parts.items()])
     total = sum((F.col(f"_{k}") for k in parts), F.lit(0.0))
@@ -191,19 +226,16 @@ def transaction_anomaly_scores(transactions: DataFrame, dim: DataFrame) -> DataF
     return scored.select(*cols, F.round(total, 4).alias("score"), reasons.alias("reasons"))
 
 
-def forecast_backtest(enriched: DataFrame, history_months: int = 12, months: int = 6) -> DataFrame:
+def forecast_backtest(enriched: DataFrame, months: int = 6) -> DataFrame:
     """Forecast each of the last ``months`` months from the months before it only.
 
     For every category and held-out month the same least-squares trend as
-    :func:`monthly_spend_forecast` is fitted over the ``history_months``
+    :func:`monthly_spend_forecast` is fitted over all
     months before it; the result compares that forecast with the actual
     spend.  Monthly totals are small (months x categories), so the held-out
     months are a bounded list joined to them by month range.
     """
-    monthly = enriched.where(F.col("posted_at").isNotNull() & F.col("amount").isNotNull()).groupBy(
-        C.month_start("posted_at").alias("month"), "category"
-    ).agg(F.sum("amount").alias("amount_total"))
-    monthly = monthly.withColumn("_i", F.year("month") * 12 + F.month("month") - 1).checkpoint(eager=True)
+    monthly = checkpointed(_monthly_totals(enriched))
     last = monthly.agg(F.max("_i")).first()[0]
     if last is None:
         return monthly.sparkSession.createDataFrame(
@@ -211,7 +243,7 @@ def forecast_backtest(enriched: DataFrame, history_months: int = 12, months: int
                 "error decimal(21,2), abs_pct_error double, history_months bigint"
         )
     targets = monthly.sparkSession.range(last - months + 1, last + 1).select(F.col("id").cast("int").alias("_t"))
-    window = monthly.join(F.broadcast(targets), (F.col("_i") < F.col("_t")) & (F.col("_i") >= F.col("_t") - history_months))
+    window = monthly.join(F.broadcast(targets), F.col("_i") < F.col("_t"))
     y, x = F.col("amount_total").cast("double"), F.col("_i").cast("double")
     fit = window.groupBy("category", "_t").agg(
         F.regr_slope(y, x).alias("_slope"), F.regr_intercept(y, x).alias("_intercept"), F.avg(y).alias("_mean"),

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ..functions import columns as C
 from ..operators.joins import small_side
 from ..operators.merchants import enrich
-from ..schemas import MERCHANT_COLUMNS, TRANSACTION_COLUMNS
+from ..schemas import MERCHANT_COLUMNS, MERCHANTS, TRANSACTION_COLUMNS, TRANSACTIONS
 from .warehouse import Warehouse, materialize
 
 ENRICHED_COLUMNS = TRANSACTION_COLUMNS + MERCHANT_COLUMNS
@@ -37,7 +37,9 @@ def rebuild_enriched(transactions: DataFrame, dim: DataFrame, wh: Warehouse) ->
 
 
 def read_enriched(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.parquet(wh.path(ENRICHED)).select(*ENRICHED_COLUMNS)
+    types = {f.name: f for f in (*TRANSACTIONS.fields, *MERCHANTS.fields)}
+    schema = T.StructType([types[c] for c in [*ENRICHED_COLUMNS, "batch_id"]])
+    return wh.spark.read.schema(schema).parquet(wh.path(ENRICHED)).select(*ENRICHED_COLUMNS)
 
 
 def changed_keys(old_dim: DataFrame, new_dim: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Batch ingest: load new statement files into the warehouse, safely rerunnable.
 
-One run is one batch.  Its id is the ledger's largest batch_id plus one, and
+One run is one batch.  Its id is the largest one in use plus one, and
 the ledger is appended last, so a run that crashes before the ledger write is
 retried with the same id and overwrites its own partial output.
 """
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import DEFAULT_STATEMENT_GLOB
 from ..operators.ledger import find_new_statement_files
+from ..operators.joins import small_side
 from ..operators.statements import StatementExtraction
 from ..sources.statements import binary_file_folder, spread_files
 from .warehouse import Warehouse
@@ -61,19 +63,29 @@ def load_batch(files: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame:
     return wh.read("file_loads").where(F.col("batch_id") == batch_id).select(*OUTCOME_COLUMNS)
 
 
+def with_paths(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """The files whose path is in ``paths``, spread over the cores.
+
+    A list of paths of proven size is broadcast, so that file bytes are only shuffled
+    when the list is too long for that or the scan has fewer splits than the cluster has cores.
+    """
+    chosen = files.join(small_side(paths), "path", "left_semi")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return chosen.repartition(cores) if files.rdd.getNumPartitions() < cores else chosen
+
+
 def ingest_new_statements(files: DataFrame, wh: Warehouse, glob: str = DEFAULT_STATEMENT_GLOB) -> DataFrame:
     """Load every file not yet in the ledger as one new batch; returns per-file outcomes.
 
     With no new file nothing is written and no row is returned.
     """
     ledger = wh.read("ingest_ledger")
-    last = wh.last_batch()
-    batch_id = 0 if last is None else last + 1
+    batch_id = wh.next_batch()
     new_paths = find_new_statement_files(files, ledger, glob).select("path").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if new_paths.isEmpty():
             return wh.spark.createDataFrame([], wh.read("file_loads").select(*OUTCOME_COLUMNS).schema)
-        new_files = spread_files(files).join(new_paths, "path", "left_semi")
+        new_files = with_paths(files, new_paths)
         outcomes = load_batch(new_files, wh, batch_id)
     finally:
         new_paths.unpersist()
@@ -82,35 +94,40 @@ def ingest_new_statements(files: DataFrame, wh: Warehouse, glob: str = DEFAULT_S
     return outcomes
 
 
+def exact_path(path: str) -> str:
+    """``path`` as a load path that matches this file only: glob characters are escaped."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def ingest_landing_folder(spark, folder: str, wh: Warehouse, glob: str = DEFAULT_STATEMENT_GLOB, recursive: bool = False,
-                          decoder=None) -> DataFrame:
+                          decoder=None, files_per_batch: int = 10_000) -> DataFrame:
     """Ingest a folder of statement files, reading the bytes of new files only.
 
     The folder is listed with Spark's ``binaryFile`` source without its
     ``content`` column, so listing reads no file bytes; the listing is
-    anti-joined with the ledger, and only the new paths are read in full.
-    The new paths pass through the driver as a file list, as any file source's
-    listing does.  ``decoder`` turns file bytes into UTF-8 text with form feeds
+    anti-joined with the ledger.  New files are loaded in batches of at most
+    ``files_per_batch``, in the order of their paths, until none is left: the driver names that many
+    paths at a time, and a stopped load goes on with the files that are not in the ledger.
+    ``decoder`` turns file bytes into UTF-8 text with form feeds
     between pages before extraction, for example
     :func:`cardflow.sources.statements.pdf_text_pages` for PDF files; by
-    default the bytes are taken to be that text already.
+    default the bytes are taken to be that text already.  Returns the outcomes of all files loaded.
     """
     listing = binary_file_folder(spark, folder, glob, recursive)
-    ledger = wh.read("ingest_ledger")
-    new_paths = [r["path"] for r in find_new_statement_files(listing, ledger, glob).select("path").collect()]
-    if not new_paths:
-        return wh.spark.createDataFrame([], wh.read("file_loads").select(*OUTCOME_COLUMNS).schema)
-    files = spark.read.format("binaryFile").load(new_paths).select(
-        "path", F.col("modificationTime").alias("modification_time"), "length", "content"
-    )
-    last = wh.last_batch()
-    batch_id = 0 if last is None else last + 1
-    files = spread_files(files)
-    if decoder is not None:
-        files = decoder(files)
-    outcomes = load_batch(files, wh, batch_id)
-    wh.write_batch("ingest_ledger", outcomes.select("path", F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
-    return outcomes
+    loaded: list[int] = []
+    while True:
+        new = find_new_statement_files(listing, wh.read("ingest_ledger"), glob)
+        paths = [r["path"] for r in new.select("path").orderBy("path").limit(files_per_batch).collect()]
+        if not paths:
+            break
+        files = spread_files(spark.read.format("binaryFile").load([exact_path(p) for p in paths]).select(
+            "path", F.col("modificationTime").alias("modification_time"), "length", "content"
+        ))
+        batch_id = wh.next_batch()
+        outcomes = load_batch(files if decoder is None else decoder(files), wh, batch_id)
+        wh.write_batch("ingest_ledger", outcomes.select("path", F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
+        loaded.append(batch_id)
+    return wh.read("file_loads").where(F.col("batch_id").isin(loaded)).select(*OUTCOME_COLUMNS)
 
 
 def reprocess_batch(files: DataFrame, wh: Warehouse, batch_id: int | None = None) -> DataFrame:
@@ -124,5 +141,4 @@ def reprocess_batch(files: DataFrame, wh: Warehouse, batch_id: int | None = None
         if batch_id is None:
             raise ValueError("the ledger has no batch to reprocess")
     paths = wh.read("ingest_ledger").where(F.col("batch_id") == batch_id).select("path").distinct()
-    batch_files = spread_files(files).join(paths, "path", "left_semi")
-    return load_batch(batch_files, wh, batch_id)
+    return load_batch(with_paths(files, paths), wh, batch_id)

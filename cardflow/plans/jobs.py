@@ -23,9 +23,10 @@ from ..operators.validate import validate_statement_files as _validate
 from ..session import ensure_utc, scratch_dir
 from ..sources import statements as S
 from ..sources.tables import Tables
+from . import curation
 from . import enriched as E
 from . import ingest as I
-from .warehouse import Warehouse, materialize
+from .warehouse import FACT_TABLES, Warehouse
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -110,12 +111,9 @@ def duplicate_statement_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Replace a warehouse ledger with one row per path; returns the compacted rows."""
-    t = _tables(spark, folder)
     wh = Warehouse(spark, scratch_dir(spark, "compact-ledger"))
-    wh.import_tables(t, ["ingest_ledger"])
-    compacted = materialize(L.compact_ledger(wh.read("ingest_ledger")))
-    wh.replace("ingest_ledger", compacted.select("path", "batch_id"))
-    return compacted
+    wh.import_tables(_tables(spark, folder), ["ingest_ledger"])
+    return curation.compact_ledger(wh)
 
 
 # Ingest -------------------------------------------------------------------------
@@ -123,14 +121,14 @@ def compact_ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_new_statements(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     wh = Warehouse(spark, scratch_dir(spark, "ingest"))
-    wh.import_tables(t, ["ingest_ledger"])
+    wh.import_tables(t, ["ingest_ledger", *FACT_TABLES])
     return I.ingest_new_statements(t.statement_files, wh)
 
 
 def reprocess_statement_batch(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     wh = Warehouse(spark, scratch_dir(spark, "reprocess"))
-    wh.import_tables(t, ["ingest_ledger"])
+    wh.import_tables(t, ["ingest_ledger", *FACT_TABLES])
     return I.reprocess_batch(t.statement_files, wh)
 
 
@@ -150,11 +148,7 @@ def add_merchant_mappings(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     wh = Warehouse(spark, scratch_dir(spark, "merchants"))
     wh.import_tables(t, ["merchant_dim"])
-    plan = materialize(M.merchant_additions_plan(wh.read("merchant_dim"), t.merchant_additions))
-    refused = plan.where(F.col("action").startswith("refused")).limit(1).count() > 0
-    if not refused:
-        wh.append("merchant_dim", plan.where(F.col("action") == "inserted").drop("action"))
-    return plan
+    return curation.add_mappings(wh, t.merchant_additions)
 
 
 def rebuild_enriched_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,3 +308,12 @@ def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return MO.forecast_backtest(_enriched(_tables(spark, folder)))
+
+
+def merchant_category_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return M.merchant_category_drift(t.card_transactions, t.merchant_dim_earlier, t.merchant_dim)
+
+
+def statement_gaps_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return L.statement_gaps_by_account(_tables(spark, folder).account_statements)

@@ -13,11 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TABLE_SCHEMAS
+from ..session import checkpointed
 
 BATCHED_TABLES = ("card_payments", "card_transactions", "card_installments", "statement_rejects", "file_loads", "ingest_ledger")
 FACT_TABLES = ("card_payments", "card_transactions", "card_installments")
 
 
+# Which batch each micro-batch of a stream was given.
+STREAM_BATCHES = "stream_batches"
+STREAM_BATCHES_SCHEMA = "stream string, epoch long, batch_id long"
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    """True when a read failed only because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,8 +48,8 @@ class Warehouse:
             reader = reader.schema(schema)
         try:
             return reader.parquet(self.path(name))
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or not is_missing_path(error):
                 raise
             return self.spark.createDataFrame([], schema)
 
@@ -68,6 +79,29 @@ class Warehouse:
         row = self.read("ingest_ledger").agg(F.max("batch_id").alias("m")).first()
         return None if row is None or row["m"] is None else int(row["m"])
 
+    def stream_batches(self) -> DataFrame:
+        """``stream, epoch, batch_id`` of every micro-batch that was given a batch."""
+        try:
+            return self.spark.read.schema(STREAM_BATCHES_SCHEMA).parquet(self.path(STREAM_BATCHES))
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
+            return self.spark.createDataFrame([], STREAM_BATCHES_SCHEMA)
+
+    def next_batch(self) -> int:
+        """The first batch id that neither the ledger nor a stream has used."""
+        used = [self.last_batch(), self.stream_batches().agg(F.max("batch_id")).first()[0]]
+        return max((int(b) + 1 for b in used if b is not None), default=0)
+
+    def batch_of_epoch(self, stream: str, epoch: int) -> int:
+        """The batch id of a stream's micro-batch; it is stored before any fact, so a replay gets the same one."""
+        known = self.stream_batches().where((F.col("stream") == stream) & (F.col("epoch") == int(epoch))).first()
+        if known is not None:
+            return int(known["batch_id"])
+        batch_id = self.next_batch()
+        self.write_batch(STREAM_BATCHES, self.spark.createDataFrame([(stream, int(epoch))], "stream string, epoch long"), batch_id)
+        return batch_id
+
     def create_tables(self, names=BATCHED_TABLES + ("merchant_dim",)) -> None:
         """Create each table empty, with its schema, where it does not exist yet."""
         for name in names:
@@ -103,4 +137,4 @@ class Warehouse:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+    return checkpointed(df)

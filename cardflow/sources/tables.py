@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
     "statement_files", "ingest_ledger", "card_transactions", "card_payments",
-    "card_installments", "merchant_dim", "merchant_additions",
+    "card_installments", "merchant_dim", "merchant_dim_earlier", "merchant_additions", "account_statements",
 )
 
 

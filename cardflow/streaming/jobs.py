@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import columns as C
 from ..functions.columns import DEFAULT_STATEMENT_GLOB, name_matches
@@ -21,8 +22,9 @@ from ..operators.ledger import recorded_paths
 from ..operators.merchants import enrich
 from ..operators.statements import StatementExtraction
 from ..plans.ingest import OUTCOME_COLUMNS, load_batch
-from ..plans.warehouse import Warehouse, materialize
-from ..schemas import LINEAGE_COLUMNS, TRANSACTION_COLUMNS, TRANSACTIONS
+from ..plans.warehouse import Warehouse, is_missing_path, materialize
+from ..schemas import LINEAGE_COLUMNS, MERCHANT_COLUMNS, MERCHANTS, TRANSACTION_COLUMNS, TRANSACTIONS
+from ..sources.statements import spread_files
 from .sources import statement_stream, table_stream
 
 
@@ -40,34 +42,30 @@ def write_epoch(wh: Warehouse, name: str, df: DataFrame, epoch: int) -> None:
 def read_epochs(wh: Warehouse, name: str, schema) -> DataFrame:
     try:
         return wh.spark.read.schema(schema).parquet(wh.path(name))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return wh.spark.createDataFrame([], schema)
 
 
 def _statements(spark: SparkSession, source: str, fmt: str, glob: str, max_files: int | None) -> DataFrame:
-    """Arriving statement files whose names match ``glob``.
-
-    A Parquet drop bundles many statements in one file, which the file source
-    reads as one split; such a stream is dealt round-robin over the cluster's
-    cores so each micro-batch's decoding and regex work runs in parallel.  A
-    ``binaryFile`` landing folder is already split per file and is left alone.
-    """
-    stream = statement_stream(spark, source, fmt, max_files).where(name_matches("path", glob))
-    if fmt == "parquet":
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    """Arriving statement files whose names match ``glob``, as partitioned by the source."""
+    return statement_stream(spark, source, fmt, max_files).where(name_matches("path", glob))
 
 
 def ingest_statements_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str, glob: str = DEFAULT_STATEMENT_GLOB,
                              fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Batch ingest per micro-batch: facts, rejects and outcomes under ``batch_id = epoch``.
+    """Batch ingest per micro-batch, safe beside other loads of the same warehouse.
 
-    Paths already in the warehouse ledger are skipped; the stream's checkpoint
-    records every file it has taken.
+    Each micro-batch gets a ``batch_id`` that no other load uses, and a replay gets the same one.
+    Paths that another batch recorded are skipped, and the files loaded are recorded last.
     """
     def process(batch: DataFrame, epoch: int) -> None:
-        files = batch.join(small_side(recorded_paths(wh.read("ingest_ledger")), computed=True), "path", "left_anti")
-        load_batch(files, wh, epoch)
+        batch_id = wh.batch_of_epoch(checkpoint, epoch)
+        others = wh.read("ingest_ledger").where(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))
+        files = spread_files(batch).join(small_side(recorded_paths(others), computed=True), "path", "left_anti")
+        outcomes = load_batch(files, wh, batch_id)
+        wh.write_batch("ingest_ledger", outcomes.select("path", F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
 
     _run(_statements(spark, source, fmt, glob, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)
     return wh.read("file_loads").select(*OUTCOME_COLUMNS)
@@ -81,12 +79,12 @@ def stream_enriched_transactions(spark: SparkSession, source: str, dim: DataFram
     cols = TRANSACTION_COLUMNS + LINEAGE_COLUMNS
 
     def process(batch: DataFrame, epoch: int) -> None:
-        tx = StatementExtraction(batch, glob=None, spread=False).transactions()
+        tx = StatementExtraction(spread_files(batch), glob=None, spread=False).transactions()
         write_epoch(wh, "stream_enriched", enrich(tx, snapshot, keep=cols), epoch)
 
     _run(_statements(spark, source, fmt, glob, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)
-    out = wh.spark.read.parquet(wh.path("stream_enriched"))
-    return out.drop("epoch")
+    types = {f.name: f for f in (*TRANSACTIONS.fields, *MERCHANTS.fields)}
+    return read_epochs(wh, "stream_enriched", T.StructType([types[c] for c in cols + MERCHANT_COLUMNS])).drop("epoch")
 
 
 TOTALS_STATE_PARTITIONS = 8
@@ -103,9 +101,11 @@ def stream_monthly_category_totals(spark: SparkSession, source: str, dim: DataFr
     """
     snapshot = materialize(dim)
     stream = _statements(spark, source, fmt, glob, max_files_per_trigger)
+    if fmt == "parquet":  # one drop bundles many statements and is one split
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
     tx = StatementExtraction(stream, glob=None, spread=False).transactions()
     totals = enrich(tx, snapshot).groupBy(C.month_start("posted_at").alias("month"), "category").agg(
-        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount_total")
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast("decimal(20,2)").alias("amount_total")
     )
     target = wh.path("stream_category_totals")
 
@@ -121,7 +121,7 @@ def stream_monthly_category_totals(spark: SparkSession, source: str, dim: DataFr
         _run(totals.writeStream.outputMode("complete").foreachBatch(process), checkpoint)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    return spark.read.parquet(target)
+    return read_epochs(wh, "stream_category_totals", "month date, category string, transactions long, amount_total decimal(20,2)")
 
 
 ALERT_SCHEMA = "merchant_key string, first_mtime timestamp, first_path string, first_posted_at timestamp, transactions long, epoch long"
@@ -140,7 +140,7 @@ def stream_new_merchant_alerts(spark: SparkSession, source: str, dim: DataFrame,
     snapshot = materialize(dim.where(F.col("match_key").isNotNull()).select(F.col("match_key").alias("merchant_key")).distinct())
 
     def process(batch: DataFrame, epoch: int) -> None:
-        tx = StatementExtraction(batch, glob=None, spread=False).transactions()
+        tx = StatementExtraction(spread_files(batch), glob=None, spread=False).transactions()
         tx = tx.where(F.col("merchant_key").isNotNull() & (F.col("merchant_key") != "")).join(small_side(snapshot), "merchant_key", "left_anti")
         tx = tx.join(batch.select("path", "modification_time"), "path")
         per_key = tx.groupBy("merchant_key").agg(
@@ -173,7 +173,7 @@ def stream_rejects_by_reason(spark: SparkSession, source: str, wh: Warehouse, ch
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Reject counts per (reason, file) per micro-batch; the result sums them per reason."""
     def process(batch: DataFrame, epoch: int) -> None:
-        rej = StatementExtraction(batch, glob=None, spread=False).rejects()
+        rej = StatementExtraction(spread_files(batch), glob=None, spread=False).rejects()
         write_epoch(wh, "reject_counts", rej.groupBy("reason", "path").agg(F.count(F.lit(1)).alias("rejects")), epoch)
 
     _run(_statements(spark, source, fmt, glob, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)

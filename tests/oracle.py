@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "statement_files", "ingest_ledger", "card_transactions", "card_payments",
-    "card_installments", "merchant_dim", "merchant_additions",
+    "card_installments", "merchant_dim", "merchant_dim_earlier", "merchant_additions", "account_statements",
 )
 
 

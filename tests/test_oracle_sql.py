@@ -44,6 +44,8 @@ CASES = [
     ("category_month_over_month", jobs.category_month_over_month, reports.CATEGORY_MONTH_OVER_MONTH_SQL, False),
     ("category_merchant_share", jobs.category_merchant_share, reports.CATEGORY_MERCHANT_SHARE_SQL, False),
     ("installment_missing_months", jobs.installment_missing_months, reports.INSTALLMENT_MISSING_MONTHS_SQL, False),
+    ("merchant_category_drift", jobs.merchant_category_drift, merchants.MERCHANT_CATEGORY_DRIFT_SQL, False),
+    ("statement_gaps_by_account", jobs.statement_gaps_by_account, ledger.STATEMENT_GAPS_BY_ACCOUNT_SQL, False),
     ("stream_batch_totals", runs.stream_batch_totals, stream_jobs.STREAM_BATCH_TOTALS_SQL, False),
 ]
 
