@@ -59,6 +59,8 @@ def _order_costs(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 def build(samples: dict[str, list[str]]) -> ContextTrees:
     """Count and freeze the trees of the sample texts of each language."""
     languages = sorted(samples)
+    if not languages:
+        return ContextTrees([], np.empty(0), np.empty(0), np.empty(0))
     texts = [[np.frombuffer(_START + t.lower().encode("utf-8", "replace"), np.uint8) for t in samples[k]] for k in languages]
     seen = sum((np.bincount(t, minlength=256) for group in texts for t in group), np.zeros(256, np.int64))
     common = np.argsort(-seen, kind="stable")[:_SYMBOLS - 1]
@@ -107,7 +109,7 @@ def fit(labelled: DataFrame, texts_per_language: int = 250) -> ContextTrees:
 
 
 def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the whole text alone.
+    """``row`` (a struct of the columns of ``docs``), ``lang_pred`` and ``score`` (0 to 1), from the whole text alone.
 
     A NULL text and one without letters are ``und`` with score 0.
     """
@@ -119,4 +121,4 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
             found = [shared.value.predict(t.as_py()) for t in part]
             yield pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang_pred", "score"])
 
-    return docs.select("*", predict(F.col("text").cast("string")).alias("_predicted")).select(*docs.columns, "_predicted.lang_pred", "_predicted.score")
+    return docs.select(F.struct("*").alias("row"), predict(F.col("text").cast("string")).alias("p")).select("row", "p.lang_pred", "p.score")

@@ -152,7 +152,7 @@ def fit(labelled: DataFrame, rows_per_class: int = 3000, cost: float = 1.0) -> Q
 
 
 def classify(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, higher: label 1 likelier) and ``predicted`` (1 if score >= threshold).
+    """``row`` (a struct of the columns of ``docs``), ``score`` (0 to 1, higher: label 1 likelier) and ``predicted`` (1 if score >= threshold).
 
     Scores use whole texts and nothing but the text; a NULL or empty text gets the score of a text without n-grams.
     """
@@ -164,7 +164,7 @@ def classify(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> Da
         for part in texts:
             yield pa.array([m.score(indicators(t.as_py())) for t in part], pa.float64())
 
-    scored = docs.select("*", score(F.col("text").cast("string")).alias("score"))
+    scored = docs.select(F.struct("*").alias("row"), score(F.col("text").cast("string")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

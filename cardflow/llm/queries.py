@@ -33,7 +33,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of those whose language is known."""
     docs, held_out = table(spark, folder, "documents"), held_out_by_id(4, 2)
     trees = language.fit(docs.where(~held_out))
-    return language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), trees).select("doc_id", "held_out", "lang_pred", "score")
+    return language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), trees).select("row.doc_id", "row.held_out", "lang_pred", "score")
 
 
 def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     labels = table(spark, folder, "labels").where(~held_out_by_id(5, 0))
     model = quality.fit(quality.with_labels(docs, labels, "quality"))
-    return quality.classify(docs, model).select("doc_id", held_out_by_id(5, 0).alias("held_out"), "score", "predicted")
+    return quality.classify(docs, model).select("row.doc_id", "score", "predicted").select("doc_id", held_out_by_id(5, 0).alias("held_out"), "score", "predicted")
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from cardflow.operators.joins import small_side
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier, trained on the labelled ones, rejects."""
     model = quality.fit(quality.with_labels(docs, table(spark, folder, "labels"), "quality"))
-    return quality.classify(docs, model).where("predicted = 1").select(docs.columns)
+    return quality.classify(docs, model).where("predicted = 1").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
