@@ -8,8 +8,9 @@ keys are reduced to distinct values before any comparison with the dimension.
 from __future__ import annotations
 
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
@@ -145,6 +146,44 @@ def merchant_key_backfill(transactions: DataFrame) -> DataFrame:
     return derived.where(~F.col("derived_key").eqNullSafe(F.col("stored_key"))).select("description", "stored_key", "derived_key", "rows")
 
 
+def with_current_keys(transactions: DataFrame) -> DataFrame:
+    """The transactions with the key that the current rule derives; the stored key stays where there is no description."""
+    return transactions.withColumn("merchant_key", F.coalesce(C.merchant_key("description"), F.col("merchant_key")))
+
+
+def _folded(key: str) -> Column:
+    """A key without outer spaces and with ASCII letters in lower case."""
+    return F.translate(F.trim(F.col(key)), ascii_uppercase, ascii_lowercase)
+
+
+def agreed_mappings(dim: DataFrame) -> DataFrame:
+    """One row per key, whatever its case and outer spaces: ``folded_key, merchant_name, category, mapping``.
+
+    A name or category on which the key's rows differ is NULL, and ``mapping`` is then ``conflict``, else ``mapped``.
+    """
+    least = {c: F.min(F.struct(c)) for c in ("merchant_name", "category")}
+    same = {c: least[c].eqNullSafe(F.max(F.struct(c))) for c in least}
+    return dim.where(F.col("match_key").isNotNull()).groupBy(_folded("match_key").alias("folded_key")).agg(
+        *(F.when(same[c], least[c][c]).alias(c) for c in least),
+        F.when(same["merchant_name"] & same["category"], "mapped").otherwise("conflict").alias("mapping"),
+    )
+
+
+def categorise_once(transactions: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every transaction once, with the name and category on which all dimension rows of its key agree."""
+    mappings = small_side(agreed_mappings(dim), computed=True)
+    return (
+        transactions.withColumn("folded_key", _folded("merchant_key")).join(mappings, "folded_key", "left")
+        .select(*transactions.columns, "merchant_name", "category", F.coalesce("mapping", F.lit("unmapped")).alias("mapping"))
+    )
+
+
+def conflicting_mappings(dim: DataFrame) -> DataFrame:
+    """The dimension rows of keys whose rows differ in name or category."""
+    conflicts = agreed_mappings(dim).where("mapping = 'conflict'").select("folded_key")
+    return dim.withColumn("folded_key", _folded("match_key")).join(conflicts, "folded_key", "left_semi").select(*MERCHANT_COLUMNS)
+
+
 def enrichment_coverage_by_month(transactions: DataFrame, dim: DataFrame) -> DataFrame:
     """Per month: rows, NULL and blank keys, mapped and unmapped rows and spend."""
     dim_keys = small_side(dim.where(F.col("match_key").isNotNull()).select(F.col("match_key").alias("merchant_key")).distinct().withColumn("_mapped", F.lit(True)))

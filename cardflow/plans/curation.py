@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import ledger
-from ..operators.merchants import merchant_additions_plan
+from ..operators.merchants import (
+    categorise_once, conflicting_mappings, merchant_additions_plan, unmapped_merchant_keys, with_current_keys,
+)
+from .enriched import rebuild_enriched
+from .ingest import ingest_new_statements
 from .warehouse import Warehouse, materialize
 
 
@@ -21,6 +25,32 @@ def add_mappings(wh: Warehouse, additions: DataFrame) -> DataFrame:
     return plan
 
 
+def recategorise_history(wh: Warehouse) -> DataFrame:
+    """Store the current merchant keys in the transaction table and categorise every transaction exactly once.
+
+    Dimension rows that contradict each other go to the table
+    ``merchant_dim_review`` for a curator; the dimension itself stays as it is.
+    """
+    dim = wh.read("merchant_dim")
+    wh.rewrite_batches("card_transactions", with_current_keys(wh.read("card_transactions")))
+    wh.replace("merchant_dim_review", conflicting_mappings(dim))
+    return categorise_once(wh.read("card_transactions"), dim)
+
+
+def month_end_run(wh: Warehouse, files: DataFrame, additions: DataFrame) -> DataFrame:
+    """Load new statements, add merchant mappings and rebuild the enriched table, which is returned.
+
+    A refused batch of mappings changes nothing and does not stop the run.  Keys that
+    are still unmapped go to the table ``unmapped_merchant_keys``.
+    """
+    ingest_new_statements(files, wh)
+    add_mappings(wh, additions)
+    transactions, dim = wh.read("card_transactions"), wh.read("merchant_dim")
+    enriched = rebuild_enriched(transactions, dim, wh)
+    wh.replace("unmapped_merchant_keys", unmapped_merchant_keys(transactions, dim))
+    return enriched
+
+
 def compact_ledger(wh: Warehouse) -> DataFrame:
     """Replace the ledger with one row per path; gives the rows it now has."""
     compacted = materialize(ledger.compact_ledger(wh.read("ingest_ledger")))

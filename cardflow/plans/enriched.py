@@ -14,32 +14,63 @@ from .warehouse import Warehouse, materialize
 
 ENRICHED_COLUMNS = TRANSACTION_COLUMNS + MERCHANT_COLUMNS
 ENRICHED = "transactions_enriched"
+REPLACED = "transactions_enriched_replaced"
 DIM_SNAPSHOT = "transactions_enriched_dim"
 
+# What each run replaced: the rows that earlier runs stored for a merchant key or for a batch.
+REPLACED_SCHEMA = "merchant_key string, batch_id long, run int"
 
-def _enriched_with_batch(transactions: DataFrame, dim: DataFrame) -> DataFrame:
-    return enrich(transactions, dim, keep=TRANSACTION_COLUMNS + ["batch_id"])
+
+def _store_run(transactions: DataFrame, dim: DataFrame, wh: Warehouse, run: int) -> None:
+    out = enrich(transactions, dim, keep=TRANSACTION_COLUMNS + ["batch_id"])
+    out.write.mode("overwrite").parquet(f"{wh.path(ENRICHED)}/run={run}")
+    dim.write.mode("overwrite").parquet(f"{wh.path(DIM_SNAPSHOT)}/run={run}")
+
+
+def _store_replaced(replaced: DataFrame, wh: Warehouse, run: int) -> None:
+    """Note what ``run`` replaced, which makes its rows visible.  An empty row says that the run is complete."""
+    mark = wh.spark.range(1).selectExpr("cast(null as string) as merchant_key", "cast(null as long) as batch_id")
+    replaced.unionByName(mark).coalesce(1).write.mode("overwrite").parquet(f"{wh.path(REPLACED)}/run={run}")
 
 
 def rebuild_enriched(transactions: DataFrame, dim: DataFrame, wh: Warehouse) -> DataFrame:
     """Replace the enriched table of ``wh`` in full from the transactions and dimension.
 
-    The table is stored partitioned by the transaction's batch (rebalanced so
-    AQE sizes the files of each batch) so later
-    refreshes can replace single batches; readers see the eleven columns.  The
-    dimension used is kept as a snapshot for the next incremental refresh.
+    The dimension used is kept as a snapshot for the next incremental refresh.
+    A rebuild that stops part-way leaves no readable table and is run again.
     """
     dim = materialize(dim.select(*MERCHANT_COLUMNS))
-    out = _enriched_with_batch(transactions, dim)
-    out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(wh.path(ENRICHED))
-    dim.write.mode("overwrite").parquet(wh.path(DIM_SNAPSHOT))
+    for name, schema in ((REPLACED, REPLACED_SCHEMA), (ENRICHED, _stored_schema())):
+        empty = wh.spark.createDataFrame([], schema)
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run").parquet(wh.path(name))
+    _store_run(transactions, dim, wh, 0)
+    _store_replaced(wh.spark.createDataFrame([], "merchant_key string, batch_id long"), wh, 0)
     return read_enriched(wh)
 
 
-def read_enriched(wh: Warehouse) -> DataFrame:
+def _stored_schema() -> T.StructType:
     types = {f.name: f for f in (*TRANSACTIONS.fields, *MERCHANTS.fields)}
-    schema = T.StructType([types[c] for c in [*ENRICHED_COLUMNS, "batch_id"]])
-    return wh.spark.read.schema(schema).parquet(wh.path(ENRICHED)).select(*ENRICHED_COLUMNS)
+    return T.StructType([*(types[c] for c in [*ENRICHED_COLUMNS, "batch_id"]), T.StructField("run", T.IntegerType())])
+
+
+def _replaced(wh: Warehouse) -> tuple[DataFrame, int]:
+    """What the complete runs replaced, and the last of them."""
+    replaced = wh.spark.read.schema(REPLACED_SCHEMA).parquet(wh.path(REPLACED))
+    last = replaced.agg(F.max("run")).first()[0]
+    if last is None:
+        raise ValueError(f"{wh.path(ENRICHED)} has no complete run: rebuild it")
+    return replaced, last
+
+
+def read_enriched(wh: Warehouse) -> DataFrame:
+    """The enriched table: the rows of all complete runs but those that a later run replaced."""
+    replaced, last = _replaced(wh)
+    rows = wh.spark.read.schema(_stored_schema()).parquet(wh.path(ENRICHED)).where(F.col("run") <= last)
+    if last:
+        for column in ("merchant_key", "batch_id"):
+            newest = replaced.where(F.col(column).isNotNull()).groupBy(column).agg(F.max("run").alias("_since"))
+            rows = rows.join(small_side(newest), column, "left").where("_since is null or run >= _since").drop("_since")
+    return rows.select(*ENRICHED_COLUMNS)
 
 
 def changed_keys(old_dim: DataFrame, new_dim: DataFrame) -> DataFrame:
@@ -59,33 +90,24 @@ def changed_keys(old_dim: DataFrame, new_dim: DataFrame) -> DataFrame:
 def refresh_enriched_incremental(transactions: DataFrame, dim: DataFrame, wh: Warehouse, new_batch_ids: list[int]) -> DataFrame:
     """Merge new batches and re-enrich keys whose mappings changed since the last run.
 
-    Only batch partitions that are new or hold a changed key are recomputed
-    (from the transactions and the current dimension) and overwritten in
-    dynamic partition mode; every other partition is left as stored.  The
-    result equals a full rebuild.
+    Only transactions of the new batches and of changed keys are joined and
+    written, as a run of their own; stored files are left as they are, and
+    readers skip the rows that a later run replaced.  The result equals a full
+    rebuild, which is also the way to fold many runs into one.  A refresh
+    that stops part-way changes nothing for readers, and the next one overwrites it.
     """
     spark = wh.spark
     new_dim = materialize(dim.select(*MERCHANT_COLUMNS))
-    old_dim = spark.read.parquet(wh.path(DIM_SNAPSHOT))
-    keys = changed_keys(old_dim, new_dim)
-    tx = transactions
-    touched = tx.join(small_side(keys), "merchant_key", "left_semi").select("batch_id").distinct()
-    if new_batch_ids:
-        fresh = spark.createDataFrame([(int(b),) for b in new_batch_ids], T.StructType([T.StructField("batch_id", T.LongType())]))
-        touched = touched.unionByName(fresh).distinct()
-    touched = materialize(touched)
-    null_touched = touched.where(F.col("batch_id").isNull()).limit(1).count() > 0
-    rows = tx.join(small_side(touched.where(F.col("batch_id").isNotNull())), "batch_id", "left_semi")
-    if null_touched:
-        rows = rows.unionByName(tx.where(F.col("batch_id").isNull()))
-    out = _enriched_with_batch(rows, new_dim)
-    out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(wh.path(ENRICHED))
-    # Dynamic overwrite leaves a partition alone when it gets no rows: clear
-    # touched batches that no longer hold any transaction (one id per batch).
-    emptied = touched.where(F.col("batch_id").isNotNull()).join(rows.select("batch_id").distinct(), "batch_id", "left_anti")
-    for row in emptied.collect():
-        out.limit(0).drop("batch_id").write.mode("overwrite").parquet(f"{wh.path(ENRICHED)}/batch_id={int(row['batch_id'])}")
-    new_dim.write.mode("overwrite").parquet(wh.path(DIM_SNAPSHOT))
+    last = _replaced(wh)[1]
+    keys = materialize(changed_keys(spark.read.schema(MERCHANTS).parquet(f"{wh.path(DIM_SNAPSHOT)}/run={last}"), new_dim))
+    batches = spark.createDataFrame([(int(b),) for b in new_batch_ids], "batch_id long").distinct()
+    rows = (
+        transactions.join(small_side(keys.withColumn("_changed", F.lit(True))), "merchant_key", "left")
+        .join(small_side(batches.withColumn("_new", F.lit(True))), "batch_id", "left")
+        .where("_changed or _new")
+    )
+    _store_run(rows, new_dim, wh, last + 1)
+    _store_replaced(keys.unionByName(batches, allowMissingColumns=True), wh, last + 1)
     return read_enriched(wh)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from ..operators.ledger import find_new_statement_files
 from ..operators.joins import small_side
 from ..operators.statements import StatementExtraction
 from ..sources.statements import binary_file_folder, spread_files
-from .warehouse import Warehouse
+from .warehouse import BATCHED_TABLES, Warehouse, materialize
 
 OUTCOME_COLUMNS = ["path", "batch_id", "status", "payments", "transactions", "installments", "rejects"]
 
@@ -142,3 +143,52 @@ def reprocess_batch(files: DataFrame, wh: Warehouse, batch_id: int | None = None
             raise ValueError("the ledger has no batch to reprocess")
     paths = wh.read("ingest_ledger").where(F.col("batch_id") == batch_id).select("path").distinct()
     return load_batch(with_paths(files, paths), wh, batch_id)
+
+
+def roll_back_batch(files: DataFrame, wh: Warehouse, batch_id: int | None = None, glob: str = DEFAULT_STATEMENT_GLOB) -> DataFrame:
+    """Remove one load (by default the newest with transactions) so that its files can load again.
+
+    Gives one row per path with what was removed and whether the next ingest
+    loads the file again.  The ledger is cleared last: a rollback that stops
+    part-way is run again with the same ``batch_id``.
+    """
+    if batch_id is None:
+        batch_id = wh.read("card_transactions").agg(F.max("batch_id")).first()[0]
+    counted = {"ingest_ledger": "ledger_rows", "card_payments": "payments", "card_transactions": "transactions", "card_installments": "installments"}
+    parts = []
+    for name, column in counted.items():
+        amount = F.col("amount") if name == "card_transactions" else F.lit(None)
+        rows = wh.read(name).where(F.col("batch_id") == F.lit(batch_id).cast("long"))
+        parts.append(rows.select("path", F.lit(column).alias("item"), amount.cast("decimal(10,2)").alias("amount")))
+    removed = materialize(reduce(DataFrame.unionByName, parts).groupBy("path").agg(
+        *(F.count_if(F.col("item") == c).alias(c) for c in counted.values()),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(20,2)").alias("amount_removed"),
+    ))
+    if batch_id is not None:
+        for name in BATCHED_TABLES:
+            wh.write_batch(name, wh.spark.createDataFrame([], wh.schema(name)), batch_id)
+    listed = find_new_statement_files(files, wh.read("ingest_ledger"), glob).select("path").distinct()
+    return removed.join(listed.withColumn("listed", F.lit(True)), "path", "left").select(
+        *removed.columns, F.coalesce("listed", F.lit(False)).alias("loads_again")
+    )
+
+
+ROLL_BACK_BATCH_SQL = """
+WITH newest AS (SELECT max(batch_id) AS batch FROM card_transactions),
+removed AS (
+  SELECT path, batch_id, 'ledger' AS item, NULL AS amount FROM ingest_ledger
+  UNION ALL SELECT path, batch_id, 'payment', NULL FROM card_payments
+  UNION ALL SELECT path, batch_id, 'transaction', amount FROM card_transactions
+  UNION ALL SELECT path, batch_id, 'installment', NULL FROM card_installments
+),
+again AS (
+  SELECT path FROM statement_files
+  WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^.*\\.[pP][dD][fF]$')
+    AND path NOT IN (SELECT path FROM ingest_ledger, newest WHERE path <> '' AND batch_id IS DISTINCT FROM batch)
+)
+SELECT path, count(*) FILTER (WHERE item = 'ledger') AS ledger_rows, count(*) FILTER (WHERE item = 'payment') AS payments,
+       count(*) FILTER (WHERE item = 'transaction') AS transactions, count(*) FILTER (WHERE item = 'installment') AS installments,
+       coalesce(sum(amount), 0)::DECIMAL(20,2) AS amount_removed,
+       coalesce(path IN (SELECT path FROM again), false) AS loads_again
+FROM removed, newest WHERE batch_id = batch GROUP BY path
+"""

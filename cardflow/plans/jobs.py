@@ -132,6 +132,22 @@ def reprocess_statement_batch(spark: SparkSession, folder: str) -> DataFrame:
     return I.reprocess_batch(t.statement_files, wh)
 
 
+def roll_back_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Undo the newest load; returns what was removed per file."""
+    t = _tables(spark, folder)
+    wh = Warehouse(spark, scratch_dir(spark, "roll-back"))
+    wh.import_tables(t, ["ingest_ledger", *FACT_TABLES])
+    return I.roll_back_batch(t.statement_files, wh)
+
+
+def month_end_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load new statements, add mappings, rebuild the enriched table and list unmapped keys."""
+    t = _tables(spark, folder)
+    wh = Warehouse(spark, scratch_dir(spark, "month-end"))
+    wh.import_tables(t, ["ingest_ledger", *FACT_TABLES, "merchant_dim"])
+    return curation.month_end_run(wh, t.statement_files, t.merchant_additions)
+
+
 # Merchant dimension -----------------------------------------------------------
 
 def search_merchants(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,6 +173,14 @@ def rebuild_enriched_transactions(spark: SparkSession, folder: str) -> DataFrame
     return E.rebuild_enriched(t.card_transactions, t.merchant_dim, wh)
 
 
+def recategorise_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring stored transactions to the current merchant keys and categorise each once."""
+    t = _tables(spark, folder)
+    wh = Warehouse(spark, scratch_dir(spark, "recategorise"))
+    wh.import_tables(t, ["card_transactions", "merchant_dim"])
+    return curation.recategorise_history(wh)
+
+
 def write_enriched_by_month(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return E.write_enriched_by_month(_enriched(t), scratch_dir(spark, "enriched-by-month"))

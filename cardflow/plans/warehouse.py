@@ -68,6 +68,15 @@ class Warehouse:
             writer = writer.partitionBy("batch_id")
         writer.parquet(self.path(name))
 
+    def rewrite_batches(self, name: str, df: DataFrame) -> None:
+        """Replace the batches that ``df`` has rows of, when all of them are written.
+
+        Until then the old files stay, so ``df`` may be read from this table
+        and a rewrite that stops part-way loses nothing.
+        """
+        writer = df.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id").parquet(self.path(name))
+
     def append(self, name: str, df: DataFrame) -> None:
         writer = df.write.mode("append")
         if name in BATCHED_TABLES:

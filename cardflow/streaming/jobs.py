@@ -142,11 +142,12 @@ def stream_new_merchant_alerts(spark: SparkSession, source: str, dim: DataFrame,
     def process(batch: DataFrame, epoch: int) -> None:
         tx = StatementExtraction(spread_files(batch), glob=None, spread=False).transactions()
         tx = tx.where(F.col("merchant_key").isNotNull() & (F.col("merchant_key") != "")).join(small_side(snapshot), "merchant_key", "left_anti")
-        tx = tx.join(batch.select("path", "modification_time"), "path")
-        per_key = tx.groupBy("merchant_key").agg(
+        per_file = tx.groupBy("merchant_key", "path").agg(F.min("posted_at").alias("first_posted_at"), F.count(F.lit(1)).alias("transactions"))
+        times = batch.groupBy("path").agg(F.min("modification_time").alias("modification_time"))
+        per_key = per_file.join(times, "path").groupBy("merchant_key").agg(
             F.min(F.struct("modification_time", "path")).alias("_first"),
-            F.min("posted_at").alias("first_posted_at"),
-            F.count(F.lit(1)).alias("transactions"),
+            F.min("first_posted_at").alias("first_posted_at"),
+            F.sum("transactions").alias("transactions"),
         ).select(
             "merchant_key", F.col("_first.modification_time").alias("first_mtime"), F.col("_first.path").alias("first_path"),
             "first_posted_at", "transactions",

@@ -3,7 +3,7 @@
 import pytest
 
 from cardflow.operators import ledger, merchants, reports, sketches
-from cardflow.plans import jobs
+from cardflow.plans import ingest, jobs
 from cardflow.streaming import jobs as stream_jobs
 from cardflow.streaming import runs
 
@@ -11,6 +11,7 @@ from .oracle import assert_same_rows, spark_rows, sql_rows
 
 CASES = [
     ("find_new_statement_files", jobs.find_new_statement_files, ledger.FIND_NEW_STATEMENT_FILES_SQL, False),
+    ("roll_back_batch", jobs.roll_back_batch, ingest.ROLL_BACK_BATCH_SQL, False),
     ("search_merchants", jobs.search_merchants, merchants.SEARCH_MERCHANTS_SQL, False),
     ("unmapped_merchant_keys", jobs.unmapped_merchant_keys, merchants.UNMAPPED_MERCHANT_KEYS_SQL, True),
     ("merchant_dim_conflicts", jobs.merchant_dim_conflicts, merchants.MERCHANT_DIM_CONFLICTS_SQL, False),
