@@ -25,8 +25,7 @@ def held_out_by_id(parts: int, rest: int) -> F.Column:
 
 def cross_entropy_difference(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document is like the ones labelled good than like the whole corpus."""
-    docs = table(spark, folder, "documents")
-    return cross_entropy.score(docs, *cross_entropy.fit(docs, table(spark, folder, "labels").where("quality = 1")))
+    return cross_entropy.score(table(spark, folder, "documents"), table(spark, folder, "labels").where("quality = 1"))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

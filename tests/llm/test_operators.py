@@ -162,12 +162,32 @@ def test_quality_of_held_out_texts(spark, data_root):
     assert found.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.95
 
 
-def test_cross_entropy_prefers_target_texts(spark):
+@pytest.mark.parametrize("chunk_chars", [4_000_000, 3_000])
+def test_cross_entropy_equals_direct_count(spark, chunk_chars):
     rng = random.Random(2)
-    rows = [(i, sentence(rng, 80, 50) if i % 4 == 0 else sentence(rng, 80, 50).replace("w", "v")) for i in range(80)] + [(100, None), (101, "")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r["doc_id"]: r["score"] for r in cross_entropy.score(docs, *cross_entropy.fit(docs, docs.where("doc_id % 8 = 0"))).collect()}
-    assert max(found[i] for i in range(0, 80, 4)) < min(found[i] for i in range(80) if i % 4) and found[100] == found[101] == 0
+    rows = [(i, sentence(rng, 80, 50) if i % 4 == 0 else sentence(rng, 80, 50).replace("w", "v")) for i in range(80)] + [(100, None), (101, ""), (None, "w1"), (7, "w1 W1"), (7, "w1 W1")]
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, chunk int, in_target int")
+    found = cross_entropy.score(docs, docs.where("doc_id % 8 = 0"), chunk_chars=chunk_chars).collect()
+    by_id = {r["doc_id"]: r["score"] for r in found}
+    assert max(by_id[i] for i in range(0, 80, 4)) < min(by_id[i] for i in range(80) if i % 4 and i != 7) and by_id[100] == by_id[101] == 0
+
+    one, two = (Counter(), Counter()), (Counter(), Counter())
+    texts = [(d, ["", *(t or "").lower().split()]) for d, t in rows]
+    for d, w in texts:
+        for k in range(1 + (d is not None and d % 8 == 0)):
+            one[k].update(w)
+            two[k].update(zip(w, w[1:]))
+    words = [sum(c.values()) - c[""] for c in one]
+    prior = 0.05 * words[1] + 1
+    expected = []
+    for d, w in texts:
+        bits = [0.0, 0.0]
+        for a, b in zip(w, w[1:]):
+            general = one[0][b] / words[0]
+            for k, alone in enumerate((general, (one[1][b] + prior * general) / (words[1] + prior))):
+                bits[k] -= np.log2((two[k][a, b] + 4 * alone) / (one[k][a] + 4)) / (len(w) - 1)
+        expected.append((-1 if d is None else d, len(w) - 1, *(round(x, 4) for x in bits)))
+    assert sorted(expected) == sorted((-1 if r[0] is None else r[0], r[1], round(r[3], 4), round(r[2], 4)) for r in found)
 
 
 def test_empty_tables(spark):
@@ -176,7 +196,7 @@ def test_empty_tables(spark):
     for out in (
         repeats.remove_repeats(none), simhash.near_duplicates(none), packing.pack(none, queries.vocabulary()),
         leaks.find_leaks(none, spark.createDataFrame([], "item_id long, text string")), quality.classify(none, quality.fit(labelled)),
-        language.identify(none, language.fit(none)), cross_entropy.score(none, *cross_entropy.fit(none, none)),
+        language.identify(none, language.fit(none)), cross_entropy.score(none, none),
         nearest.top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)),
         chat.digests(chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))),
     ):
