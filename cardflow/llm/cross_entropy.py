@@ -28,17 +28,22 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "replace").split()
 
 
-def _grams(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+def _grams(texts: list[str | None], ranges: int) -> tuple[np.ndarray, ...]:
     """``doc, word, grams, place`` of a chunk.
 
     Every text is a start mark and its words: ``doc`` has the text of each of these, ``word`` the
-    positions of the words.  ``grams`` are the sorted hashes of all words and word pairs, and ``place``
+    positions of the words.  ``grams`` are all words and word pairs in order, and ``place``
     finds there first each mark and word, then the pair that ends at each word.
+
+    An n-gram is its range, in the upper half, and a 32-bit hash within the range.  Ranges grow in number and
+    not in size, so at every size of corpus about one n-gram in 3,000 shares its counts with another one.
     """
     hashes = [word_hashes([b"", *_words(t)]) for t in texts]
     h, doc = np.concatenate(hashes), np.repeat(np.arange(len(hashes)), [len(x) for x in hashes])
     word = np.flatnonzero(np.r_[False, doc[1:] == doc[:-1]])
-    grams, place = np.unique(np.r_[h, mix(h[word - 1] * np.uint64(31) + h[word])], return_inverse=True)
+    hashed, half = np.r_[h, mix(h[word - 1] * np.uint64(31) + h[word])], np.uint64(32)
+    part = (hashed >> half) * np.uint64(ranges) >> half
+    grams, place = np.unique(part << half | hashed & np.uint64(0xFFFFFFFF), return_inverse=True)
     return doc, word, grams, place
 
 
@@ -69,14 +74,14 @@ def _totals(docs: DataFrame, ranges: int) -> DataFrame:
     """
 
     def ask(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        doc, word, grams, place = _grams(rows.column("text").to_pylist())
+        doc, word, grams, place = _grams(rows.column("text").to_pylist(), ranges)
         target = rows.column("in_target").to_numpy()[doc]
-        part = ((grams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+        part = (grams >> np.uint64(32)).astype(np.int32)
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         counts = np.bincount(place, np.r_[target, target[word]]), np.bincount(place)
         return pa.table({
             "chunk": pa.array(np.full(len(starts), key[0].as_py()), pa.int32()), "part": pa.array(part[starts]),
-            "grams": _lists(starts, grams.view(np.int64)), "target": _lists(starts, counts[0].astype(np.int32)), "every": _lists(starts, counts[1].astype(np.int32)),
+            "grams": _lists(starts, grams.astype(np.uint32).view(np.int32)), "target": _lists(starts, counts[0].astype(np.int32)), "every": _lists(starts, counts[1].astype(np.int32)),
         })
 
     def answer(asked: pa.Table) -> pa.Table:
@@ -87,11 +92,11 @@ def _totals(docs: DataFrame, ranges: int) -> DataFrame:
         sums = (np.bincount(place, x.flatten().to_numpy())[place].astype(np.float32) for x in (target, every))
         return pa.table([asked.column("chunk"), asked.column("part"), *(_lists(starts, s) for s in sums)], names=["chunk", "part", "target", "every"])
 
-    asked = docs.groupBy("chunk").applyInArrow(ask, "chunk int, part int, grams array<long>, target array<int>, every array<int>")
+    asked = docs.groupBy("chunk").applyInArrow(ask, "chunk int, part int, grams array<int>, target array<int>, every array<int>")
     return asked.groupBy("part").applyInArrow(answer, "chunk int, part int, target array<float>, every array<float>")
 
 
-def score(docs: DataFrame, target_ids: DataFrame, weight: float = 4.0, novel: float = 0.05, chunk_chars: int = 4_000_000) -> DataFrame:
+def score(docs: DataFrame, target_ids: DataFrame, weight: float = 4.0, novel: float = 0.05, chunk_chars: int = 8_000_000) -> DataFrame:
     """``doc_id, n_words, target_bits, background_bits, score`` for every document.
 
     The target model counts the documents whose ``doc_id`` is in ``target_ids``, the background model all of ``docs``.
@@ -110,7 +115,7 @@ def score(docs: DataFrame, target_ids: DataFrame, weight: float = 4.0, novel: fl
     prior = novel * target_words + 1
 
     def rate(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        doc, word, _, place = _grams(texts.column("text").to_pylist())
+        doc, word, _, place = _grams(texts.column("text").to_pylist(), chunks)
         totals = totals.sort_by("part").combine_chunks()
         target, every = (totals.column(c).combine_chunks().flatten().to_numpy().astype(np.float64)[place] for c in ("target", "every"))
         general = every[word] / max(1, all_words)

@@ -162,7 +162,7 @@ def test_quality_of_held_out_texts(spark, data_root):
     assert found.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.95
 
 
-@pytest.mark.parametrize("chunk_chars", [4_000_000, 3_000])
+@pytest.mark.parametrize("chunk_chars", [8_000_000, 3_000])
 def test_cross_entropy_equals_direct_count(spark, chunk_chars):
     rng = random.Random(2)
     rows = [(i, sentence(rng, 80, 50) if i % 4 == 0 else sentence(rng, 80, 50).replace("w", "v")) for i in range(80)] + [(100, None), (101, ""), (None, "w1"), (7, "w1 W1"), (7, "w1 W1")]
