@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from .common import slices
 
 _CACHED_WORDS = 400_000
+# Strings that the byte-level vocabulary has as one token, beside those it merges from bytes.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # How the vocabulary's byte-level tokenizer splits text before it merges bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -33,21 +35,21 @@ class CachedTokenizer:
     """Token ids of whole texts as little-endian 32-bit bytes, with the ids of words seen before kept.
 
     ``path`` names the vocabulary: one line per token with its bytes in base64
-    and its id, which is also its merge rank.  Strings of special tokens are ordinary text.
+    and its id, which is also its merge rank.  A string in ``special_tokens`` is one token wherever it stands.
 
     A byte-level tokenizer never joins text across a single space between two other
     characters, so each word can be encoded alone, with its space.  White
     space beside a space is matched with it: such a text is encoded whole.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, special_tokens: dict[str, int]) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
         self._known: dict[str, bytes | None] = {}
 
     def _encode(self, text: str) -> bytes:
-        ids = self._encoding.encode_ordinary(text)
+        ids = self._encoding.encode(text, allowed_special="all")
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str) -> bytes:
@@ -62,9 +64,9 @@ class CachedTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> CachedTokenizer:
+def _tokenizer(path: str, special_tokens: tuple[tuple[str, int], ...]) -> CachedTokenizer:
     """One tokenizer for all tasks of a Python worker, so that later tasks find its words known."""
-    return CachedTokenizer(path)
+    return CachedTokenizer(path, dict(special_tokens))
 
 
 def karmarkar_karp(lengths: list[int], windows: int) -> list[list[int]]:
@@ -95,10 +97,11 @@ def near_equal_windows(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, windows: int = 8, slack: int = 4,
-         end_id: int = 0, with_ids: bool = True) -> DataFrame:
+         end_id: int = 0, with_ids: bool = True, special_tokens: dict[str, int] | None = None) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset`` and, if asked, ``ids``.
 
-    A document's ids are those of its whole text (NULL: empty) and ``end_id``.
+    A document's ids are those of its whole text (NULL: empty) and ``end_id``.  ``special_tokens`` gives the
+    ids of strings that are one token each; by default those of the vocabulary, ``SPECIAL_TOKENS``.
     Full stretches of ``capacity`` ids are sequences of their own.  The rests of
     the documents are dealt out by differencing, ``windows`` sequences at a time with ``slack``
     ids a sequence left free.  Every second rest stays whole; the others are halved again
@@ -110,9 +113,10 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, windows: in
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids array<int>" * with_ids
     names = [c.split()[0] for c in schema.split(", ")]
     end = np.array([end_id], "<u4").tobytes()
+    special = tuple((SPECIAL_TOKENS if special_tokens is None else special_tokens).items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sequence, goal = _tokenizer(tokenizer_path), TaskContext.get().partitionId() << 36, windows * (capacity - slack)
+        encode, sequence, goal = _tokenizer(tokenizer_path, special), TaskContext.get().partitionId() << 36, windows * (capacity - slack)
         held: list[tuple[int | None, int, bytes, int]] = []  # pieces that wait: document, start, ids, ids of the document
         total, whole, out = 0, False, []
 

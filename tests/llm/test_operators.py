@@ -86,6 +86,15 @@ def test_packing_round_trip(docs):
         assert [o for o, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))] and sum(n for _, n in parts) <= 64
 
 
+def test_token_ids_equal_the_whole_tokenizer():
+    folder, mark = os.environ["TOKENIZER_DIR"], "<|endoftext|>"
+    whole, cached = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), packing.CachedTokenizer(queries.vocabulary(), packing.SPECIAL_TOKENS)
+    rng = random.Random(4)
+    parts = [mark, mark[:-1], " ", "  ", "\n", "\t", "a", "it's", "'s", "12", "é", "日本", "\u00a0", "\u2003", "\x1c", "\x85", "🙂", "...", "word"]
+    for text in ["", mark, f"a {mark} b", *("".join(rng.choices(parts, k=12)) for _ in range(3000))]:
+        assert np.frombuffer(cached(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_differencing_keeps_every_item_and_adds_windows():
     assert sorted(i for g in packing.near_equal_windows([60, 60, 60], 100) for i in g) == [0, 1, 2]
     assert len(packing.near_equal_windows([60, 60, 60], 100)) == 3
