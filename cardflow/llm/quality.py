@@ -92,12 +92,12 @@ def dual_coordinate_descent(rows: list[np.ndarray], scaled: np.ndarray, y: np.nd
     return w
 
 
-def _probability(margins: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through the margins (Newton steps with a small ridge)."""
+def _probability(margins: np.ndarray, y: np.ndarray, weights: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Slope and offset of a logistic curve through the weighted margins (Newton steps with a small ridge)."""
     x, t, ab = np.c_[margins, np.ones(len(margins))], (y > 0).astype(float), np.array([1.0, 0.0])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ ab, -30, 30)))
-        ab -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), x.T @ (p - t) + 0.1 * (ab - [1, 0]))
+        ab -= np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), x.T @ (weights * (p - t)) + 0.1 * (ab - [1, 0]))
     return max(float(ab[0]), 1e-3), float(ab[1])
 
 
@@ -126,7 +126,8 @@ def fit(labelled: DataFrame, rows_per_class: int = 3000, cost: float = 1.0) -> Q
     """Fit on rows ``(doc_id, text, label)`` with label 0 or 1; other labels and NULL texts are left out.
 
     The class log-count ratios count every row.  The support vector machine is
-    fitted on at most ``rows_per_class`` rows of each class, picked by a hash of ``doc_id``.
+    fitted on at most ``rows_per_class`` rows of each class, picked by a hash of ``doc_id``;
+    for the probabilities these rows weigh as much as all rows of their class.
     With rows of one class only, or none, the model gives every text that class's share.
     """
     labelled = labelled.where("label in (0, 1) and text is not null").select("doc_id", "text", F.col("label").cast("int").alias("label"))
@@ -147,7 +148,8 @@ def fit(labelled: DataFrame, rows_per_class: int = 3000, cost: float = 1.0) -> Q
     w = dual_coordinate_descent(rows, ratio, y, cost * 0.5 / share) * ratio
     model = QualityModel(w, 1.0, 0.0)
     margins = np.array([w[r].sum() / max(1, len(r)) ** 0.5 for r in rows])
-    model.slope, model.offset = _probability(margins, y)
+    stands_for = np.where(y > 0, n1 / (y > 0).sum(), n0 / (y < 0).sum())
+    model.slope, model.offset = _probability(margins, y, stands_for / stands_for.mean())
     return model
 
 

@@ -171,6 +171,13 @@ def test_quality_of_held_out_texts(spark, data_root):
     assert found.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.95
 
 
+def test_quality_scores_keep_the_class_shares_of_all_rows(spark):
+    texts = ["plain words"] * 240 + ["fine words"] * 120, ["plain words"] * 40 + ["poor words"] * 20
+    rows = [(i, t, label) for label, group in zip((1, 0), texts) for i, t in enumerate(group)]
+    model = quality.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"), rows_per_class=60)
+    assert model.score(quality.Indicators()("plain words")) == pytest.approx(240 / 280, abs=0.06)
+
+
 @pytest.mark.parametrize("chunk_chars", [8_000_000, 3_000])
 def test_cross_entropy_equals_direct_count(spark, chunk_chars):
     rng = random.Random(2)
