@@ -21,11 +21,12 @@ FEATURES = 1 << 18
 _RUNS = re.compile(r"(.)\1+")
 _LETTERS = re.compile(r"[^\W\d_]")
 _CACHED_WORDS = 250_000
+_LONG_WORD = 40  # characters; longer words are not kept, and their pairs of characters count too
 
 
 def _shape(word: str) -> str:
     """The word's outline: A for capitals, a for other letters, 0 for digits, other characters as they are; runs count once."""
-    outline = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:40])
+    outline = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
     return _RUNS.sub(r"\1", outline)
 
 
@@ -33,19 +34,23 @@ class Indicators:
     """Hashed n-gram indicators of a text: its words, and the pairs and triples of its words' outlines.
 
     A word that repeats the one before it has the outline ``=``.  Outlines are kept
-    for the words seen last, since most words of a corpus are seen again.
+    for the words seen last, since most words of a corpus are seen again.  Text without
+    spaces is one long word that is never seen again, so long words also
+    have an indicator for each pair of neighbouring characters.
     """
 
     def __init__(self) -> None:
         self._known: dict[str, tuple[int, int]] = {}
 
     def _look_up(self, word: str) -> tuple[int, int]:
-        if len(self._known) >= _CACHED_WORDS:
-            self._known.clear()
-        found = self._known[word] = (
+        found = (
             xxhash.xxh3_64_intdigest(word.lower().encode("utf-8", "replace")) % FEATURES,
             xxhash.xxh3_64_intdigest(_shape(word).encode("utf-8", "replace")) >> 1,
         )
+        if len(word) <= _LONG_WORD:
+            if len(self._known) >= _CACHED_WORDS:
+                self._known.clear()
+            self._known[word] = found
         return found
 
     def __call__(self, text: str | None) -> np.ndarray:
@@ -58,7 +63,9 @@ class Indicators:
         shapes[1:][np.fromiter((a == b for a, b in pairwise(words)), bool, len(words) - 1)] = 61
         two = shapes[1:] * 31 + shapes[:-1]
         three = two[1:] * 31 + shapes[:-2]
-        return np.unique(np.concatenate([pairs[:, 0], *((x ^ (x >> 29)) % FEATURES for x in (shapes, two, three))])).astype(np.int32)
+        inner = {a + b for w in words if len(w) > _LONG_WORD for a, b in pairwise(w.lower())}
+        inside = np.array([xxhash.xxh3_64_intdigest(x.encode("utf-8", "replace"), 1) % FEATURES for x in inner], np.int64)
+        return np.unique(np.concatenate([pairs[:, 0], inside, *((x ^ (x >> 29)) % FEATURES for x in (shapes, two, three))])).astype(np.int32)
 
 
 @dataclass

@@ -178,6 +178,15 @@ def test_quality_scores_keep_the_class_shares_of_all_rows(spark):
     assert model.score(quality.Indicators()("plain words")) == pytest.approx(240 / 280, abs=0.06)
 
 
+def test_quality_of_texts_without_spaces(spark):
+    # Made-up texts: 45 equal characters, then characters that tell the classes apart.
+    rng = random.Random(4)
+    text = lambda label: "的" * 45 + "".join(rng.choices("天地人山水火" if label else "东西南北中上", k=60))
+    model = quality.fit(spark.createDataFrame([(i, text(i % 2), i % 2) for i in range(80)], "doc_id long, text string, label int"))
+    scores = [[model.score(quality.Indicators()(text(label))) for _ in range(20)] for label in (0, 1)]
+    assert max(scores[0]) < 0.3 < 0.7 < min(scores[1])
+
+
 @pytest.mark.parametrize("chunk_chars", [8_000_000, 3_000])
 def test_cross_entropy_equals_direct_count(spark, chunk_chars):
     rng = random.Random(2)
