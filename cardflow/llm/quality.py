@@ -17,7 +17,6 @@ from cardflow.operators.joins import small_side
 
 from .common import slices
 
-FEATURES = 1 << 18
 _RUNS = re.compile(r"(.)\1+")
 _LETTERS = re.compile(r"[^\W\d_]")
 _CACHED_WORDS = 250_000
@@ -31,7 +30,7 @@ def _shape(word: str) -> str:
 
 
 class Indicators:
-    """Hashed n-gram indicators of a text: its words, and the pairs and triples of its words' outlines.
+    """The 64-bit hashes of a text's n-grams, each once: its words, and the pairs and triples of its words' outlines.
 
     A word that repeats the one before it has the outline ``=``.  Outlines are kept
     for the words seen last, since most words of a corpus are seen again.  Text without
@@ -44,8 +43,8 @@ class Indicators:
 
     def _look_up(self, word: str) -> tuple[int, int]:
         found = (
-            xxhash.xxh3_64_intdigest(word.lower().encode("utf-8", "replace")) % FEATURES,
-            xxhash.xxh3_64_intdigest(_shape(word).encode("utf-8", "replace")) >> 1,
+            xxhash.xxh3_64_intdigest(word.lower().encode("utf-8", "replace")),
+            xxhash.xxh3_64_intdigest(_shape(word).encode("utf-8", "replace")),
         )
         if len(word) <= _LONG_WORD:
             if len(self._known) >= _CACHED_WORDS:
@@ -56,28 +55,35 @@ class Indicators:
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").split()
         if not words:
-            return np.empty(0, np.int32)
+            return np.empty(0, np.uint64)
         known = self._known
-        pairs = np.array([known.get(w) or self._look_up(w) for w in words], np.int64)
+        pairs = np.array([known.get(w) or self._look_up(w) for w in words], np.uint64)
         shapes = pairs[:, 1].copy()
         shapes[1:][np.fromiter((a == b for a, b in pairwise(words)), bool, len(words) - 1)] = 61
         two = shapes[1:] * 31 + shapes[:-1]
         three = two[1:] * 31 + shapes[:-2]
         inner = {a + b for w in words if len(w) > _LONG_WORD for a, b in pairwise(w.lower())}
-        inside = np.array([xxhash.xxh3_64_intdigest(x.encode("utf-8", "replace"), 1) % FEATURES for x in inner], np.int64)
-        return np.unique(np.concatenate([pairs[:, 0], inside, *((x ^ (x >> 29)) % FEATURES for x in (shapes, two, three))])).astype(np.int32)
+        inside = np.array([xxhash.xxh3_64_intdigest(x.encode("utf-8", "replace"), 1) for x in inner], np.uint64)
+        return np.unique(np.concatenate([pairs[:, 0], inside, *(x ^ (x >> 29) for x in (shapes, two, three))]))
+
+
+def _places(known: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Where the sorted hashes ``known`` have those of ``features`` that are among them."""
+    at = np.searchsorted(known[:-1], features)
+    return at[known[at] == features] if len(known) else at[:0]
 
 
 @dataclass
 class QualityModel:
-    """``weights`` of the n-gram indicators, and the slope and offset that turn a margin into a probability."""
+    """``weights`` of the n-grams ``known`` (sorted hashes), and the slope and offset that turn a margin into a probability."""
 
+    known: np.ndarray
     weights: np.ndarray
     slope: float
     offset: float
 
     def score(self, features: np.ndarray) -> float:
-        margin = self.weights[features].sum() / max(1.0, len(features)) ** 0.5
+        margin = self.weights[_places(self.known, features)].sum() / max(1.0, len(features)) ** 0.5
         return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30))))
 
 
@@ -108,23 +114,25 @@ def _probability(margins: np.ndarray, y: np.ndarray, weights: np.ndarray, steps:
     return max(float(ab[0]), 1e-3), float(ab[1])
 
 
-def _class_counts(labelled: DataFrame) -> np.ndarray:
-    """Documents with each n-gram, by class (row 0: label 0), over all labelled rows; the last column counts documents.
+def _class_counts(labelled: DataFrame, known: np.ndarray) -> np.ndarray:
+    """Documents with each n-gram of ``known``, by class (row 0: label 0), over all labelled rows; the last column counts documents.
 
-    Every task adds up its own rows first, so the driver gets at most one row per indicator.
+    Every task adds up its own rows first, so the driver gets at most one row per n-gram.
     """
+    shared = labelled.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, indicators = np.zeros((2, FEATURES + 1), np.int64), Indicators()
+        known, indicators = shared.value, Indicators()
+        counts = np.zeros((2, len(known) + 1), np.int64)
         for b in slices(batches):
             for text, label in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                counts[label, indicators(text)] += 1
-                counts[label, FEATURES] += 1
+                counts[label, _places(known, indicators(text))] += 1
+                counts[label, -1] += 1
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], names=["f", "c0", "c1"])
 
     sums = labelled.select("text", "label").mapInArrow(run, "f long, c0 long, c1 long").groupBy("f").agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
-    counts, table = np.zeros((2, FEATURES + 1)), sums.toArrow()
+    counts, table = np.zeros((2, len(known) + 1)), sums.toArrow()
     counts[:, table.column("f").to_numpy()] = [table.column("c0").to_numpy(), table.column("c1").to_numpy()]
     return counts
 
@@ -132,18 +140,13 @@ def _class_counts(labelled: DataFrame) -> np.ndarray:
 def fit(labelled: DataFrame, rows_per_class: int = 3000, cost: float = 1.0) -> QualityModel:
     """Fit on rows ``(doc_id, text, label)`` with label 0 or 1; other labels and NULL texts are left out.
 
-    The class log-count ratios count every row.  The support vector machine is
+    The class log-count ratios are exact and count every row, for the n-grams of the
+    fitted rows; no others can have a weight.  The support vector machine is
     fitted on at most ``rows_per_class`` rows of each class, picked by a hash of ``doc_id``;
     for the probabilities these rows weigh as much as all rows of their class.
     With rows of one class only, or none, the model gives every text that class's share.
     """
     labelled = labelled.where("label in (0, 1) and text is not null").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    counts = _class_counts(labelled)
-    n0, n1 = counts[:, FEATURES]
-    if not n0 or not n1:
-        return QualityModel(np.zeros(FEATURES), 1.0, 0.0 if n0 == n1 else 5.0 if n1 else -5.0)
-    p1, p0 = ((counts[i, :FEATURES] + 1) / (counts[i, :FEATURES].sum() + FEATURES) for i in (1, 0))
-    ratio = np.log(p1 / p0)
     few = [labelled.where(F.col("label") == i).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows_per_class) for i in (0, 1)]
     rows, y, indicators = [], [], Indicators()
     for sample in few:
@@ -151,9 +154,17 @@ def fit(labelled: DataFrame, rows_per_class: int = 3000, cost: float = 1.0) -> Q
             rows.append(indicators(row["text"]))
             y.append(2.0 * row["label"] - 1)
     y = np.array(y)
+    if len(set(y)) < 2:
+        return QualityModel(np.empty(0, np.uint64), np.empty(0), 1.0, 5.0 * y[0] if len(y) else 0.0)
+    known = np.unique(np.concatenate(rows))
+    rows = [_places(known, r) for r in rows]
+    counts = _class_counts(labelled, known)
+    n0, n1 = counts[:, -1]
+    p1, p0 = ((counts[i, :-1] + 1) / (counts[i, :-1].sum() + len(known)) for i in (1, 0))
+    ratio = np.log(p1 / p0)
     share = np.where(y > 0, (y > 0).mean(), (y < 0).mean())
     w = dual_coordinate_descent(rows, ratio, y, cost * 0.5 / share) * ratio
-    model = QualityModel(w, 1.0, 0.0)
+    model = QualityModel(known, w, 1.0, 0.0)
     margins = np.array([w[r].sum() / max(1, len(r)) ** 0.5 for r in rows])
     stands_for = np.where(y > 0, n1 / (y > 0).sum(), n0 / (y < 0).sum())
     model.slope, model.offset = _probability(margins, y, stands_for / stands_for.mean())

@@ -187,6 +187,11 @@ def test_quality_of_texts_without_spaces(spark):
     assert max(scores[0]) < 0.3 < 0.7 < min(scores[1])
 
 
+def test_every_n_gram_has_an_indicator_of_its_own():
+    outlines = 3  # one outline, one pair and one triple
+    assert len(quality.Indicators()(" ".join(f"w{i}" for i in range(20_000)))) == 20_000 + outlines
+
+
 @pytest.mark.parametrize("chunk_chars", [8_000_000, 3_000])
 def test_cross_entropy_equals_direct_count(spark, chunk_chars):
     rng = random.Random(2)
