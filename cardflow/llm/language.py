@@ -20,24 +20,54 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
-_SYMBOLS = 96  # the commonest bytes have a symbol each, the others share symbol 0
+_ORDER = 3
 _START = b"\n\n\n"
 
 
+def _grams(text: str) -> np.ndarray:
+    """Every byte of the text with the three before it, as one number each; the byte itself is the lowest."""
+    b = np.frombuffer(_START + text.lower().encode("utf-8", "replace"), np.uint8).astype(np.uint32)
+    return b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]
+
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sorted ``known`` would have each of ``wanted``, and whether it does."""
+    at = np.searchsorted(known[:-1], wanted)
+    return at, known[at] == wanted
+
+
+@dataclass
+class Level:
+    """The contexts of one length that the samples have, and the bytes seen after them.
+
+    ``costs`` has the bits of each of ``grams`` (a context and its next byte) in each language,
+    ``escapes`` the bits that any other byte adds to its cost after the shorter context.
+    """
+
+    grams: np.ndarray
+    costs: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
 @dataclass
 class ContextTrees:
-    """Frozen trees: ``costs[contexts[last three symbols] * _SYMBOLS + symbol]`` has the bits of a symbol in each language."""
+    """Frozen trees: a ``Level`` for each length of context, the longest first."""
 
     languages: list[str]
-    symbols: np.ndarray
-    contexts: np.ndarray
-    costs: np.ndarray
+    levels: list[Level]
 
     def code_lengths(self, text: str) -> np.ndarray:
         """The bits that the whole text takes in each language."""
-        s = self.symbols[np.frombuffer(_START + text.lower().encode("utf-8", "replace"), np.uint8)]
-        last = self.contexts[(s[:-3] * _SYMBOLS + s[1:-2]) * _SYMBOLS + s[2:-1]]
-        return self.costs[last * _SYMBOLS + s[3:]].sum(axis=0, dtype=np.float64)
+        left, bits = np.sort(_grams(text)), np.zeros(len(self.languages))
+        for order, level in zip(range(_ORDER, -1, -1), self.levels):
+            at, known = _find(level.grams, left)
+            bits += level.costs[at[known]].sum(axis=0, dtype=np.float64)
+            left = left[~known]
+            at, known = _find(level.contexts, left >> 8)
+            bits += level.escapes[at[known]].sum(axis=0, dtype=np.float64)
+            left = left & np.uint32((1 << 8 * order) - 1)
+        return bits + 8.0 * len(left)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its probability if all languages are equally frequent."""
@@ -48,47 +78,30 @@ class ContextTrees:
         return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
 
 
-def _order_costs(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Bits of each symbol after each context, from its counts there and its bits after the shorter context."""
-    total, kinds = counts.sum(axis=-1, keepdims=True), (counts > 0).sum(axis=-1, keepdims=True)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        known, escape = -np.log2(counts / (total + kinds)), -np.log2(kinds / (total + kinds))
-    return np.where(counts > 0, known, np.where(total > 0, escape, 0) + shorter).astype(np.float32)
-
-
 def build(samples: dict[str, list[str]]) -> ContextTrees:
     """Count and freeze the trees of the sample texts of each language."""
     languages = sorted(samples)
-    if not languages:
-        return ContextTrees([], np.empty(0), np.empty(0), np.empty(0))
-    texts = [[np.frombuffer(_START + t.lower().encode("utf-8", "replace"), np.uint8) for t in samples[k]] for k in languages]
-    seen = sum((np.bincount(t, minlength=256) for group in texts for t in group), np.zeros(256, np.int64))
-    common = np.argsort(-seen, kind="stable")[:_SYMBOLS - 1]
-    symbols = np.zeros(256, np.int32)
-    symbols[common] = np.arange(1, _SYMBOLS)
-    rare = np.log2(256 - len(common))
-    n = _SYMBOLS
-    costs, threes = [], []
-    for group in texts:
-        coded = [symbols[t].astype(np.int64) for t in group]
-        three, count = np.unique(np.concatenate([((s[:-3] * n + s[1:-2]) * n + s[2:-1]) * n + s[3:] for s in coded] or [[]]).astype(np.int64), return_counts=True)
-        threes.append((three, count))
-        two = np.bincount(three % n**3, count, n**3).reshape(n, n, n)
-        base = np.full(n, np.log2(n), np.float32)
-        none = _order_costs(two.sum(axis=(0, 1)), base)
-        costs.append(_order_costs(two, _order_costs(two.sum(axis=0), none)[None]))
-    # Contexts of three symbols get a row each if any language has them; the others fall back to their last two.
-    long = np.unique(np.concatenate([three // n for three, _ in threes] or [np.empty(0, np.int64)]))
-    contexts = (np.arange(n**3) % n**2).astype(np.int64)
-    contexts[long] = n**2 + np.arange(len(long))
-    table = np.empty((n**2 + len(long), n, len(languages)), np.float32)
-    for k, ((three, count), shorter) in enumerate(zip(threes, costs)):
-        counts = np.zeros((len(long), n))
-        counts[contexts[three // n] - n**2, three % n] = count
-        table[:n**2, :, k] = shorter.reshape(n**2, n)
-        table[n**2:, :, k] = _order_costs(counts, table[long % n**2, :, k])
-    table[:, 0] += rare
-    return ContextTrees(languages, symbols, contexts, table.reshape(-1, len(languages)))
+    whole = [np.concatenate([np.empty(0, np.uint32), *map(_grams, samples[k])]) for k in languages]
+    if not sum(map(len, whole)):
+        return ContextTrees([], [])
+    levels: list[Level] = []
+    for order in range(_ORDER + 1):
+        counted = [np.unique(g & np.uint32((1 << 8 * (order + 1)) - 1), return_counts=True) for g in whole]
+        grams = np.unique(np.concatenate([g for g, _ in counted]))
+        contexts, context = np.unique(grams >> 8, return_inverse=True)
+        costs, escapes = np.empty((len(grams), len(languages)), np.float32), np.empty((len(contexts), len(languages)), np.float32)
+        # The end of a gram was counted as a gram of the shorter context.
+        shorter = levels[0].costs[_find(levels[0].grams, grams & np.uint32((1 << 8 * order) - 1))[0]] if levels else np.full_like(costs, 8)
+        for k, (seen, count) in enumerate(counted):
+            counts = np.zeros(len(grams))
+            counts[np.searchsorted(grams, seen)] = count
+            total, kinds = np.bincount(context, counts), np.bincount(context, counts > 0)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                escapes[:, k] = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0)
+                known = -np.log2(counts / (total + kinds)[context])
+            costs[:, k] = np.where(counts > 0, known, escapes[context, k] + shorter[:, k])
+        levels.insert(0, Level(grams, costs, contexts, escapes))
+    return ContextTrees(languages, levels)
 
 
 def fit(labelled: DataFrame, texts_per_language: int = 250) -> ContextTrees:

@@ -166,6 +166,13 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert language.build({"en": ["abc"]}).predict("12 .") == ("und", 0.0)
 
 
+def test_languages_in_one_rare_script():
+    # Made-up words; the many other bytes are commoner than those that tell the last two languages apart.
+    many = " ".join(chr(c) * 40 for c in [*range(0x21, 0x7F), *range(0x430, 0x440), *range(0x5D0, 0x5EB)])
+    trees = language.build({"many": [many] * 3, "one": ["ກຂຄ ຂກຄ"], "two": ["ງຈຊ ຈງຊ"]})
+    assert [trees.predict(t)[0] for t in ("ຂກຄ ກຂ", "ຈງຊ ງຈ")] == ["one", "two"]
+
+
 def test_quality_of_held_out_texts(spark, data_root):
     found = queries.quality_scores(spark, f"{data_root}/sf0.01").where("held_out").join(queries.table(spark, f"{data_root}/sf0.01", "labels"), "doc_id")
     assert found.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.95
