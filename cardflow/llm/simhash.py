@@ -166,7 +166,13 @@ def _links(filed: DataFrame, max_bits: int, group_rows: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int = 3, group_rows: int = 4096) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+    """``doc_id, fingerprint`` (hexadecimal) and ``component_id`` of ``grouped`` for every row of ``docs``."""
+    groups = grouped(docs, shingle_words, max_bits, segments, group_rows)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def grouped(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int = 3, group_rows: int = 4096) -> DataFrame:
+    """``doc_id, fp, root, component_id`` for every row of ``docs``; ``root`` is a fingerprint that names the component.
 
     Documents are linked if their fingerprints differ in at most ``max_bits``
     bits; ``component_id`` is the smallest ``doc_id`` reachable over links, the
@@ -180,19 +186,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     nodes = stored(fps.groupBy("fp").agg(F.min("doc_id").alias("least")), "nodes")
     links = _links(stored(_filed(nodes, max_bits, segments), "filed"), max_bits, group_rows)
     roots = stored(nodes.join(components(links), nodes["fp"] == F.col("node"), "left").select("fp", "least", F.coalesce("root", "fp").alias("root")), "roots")
-    ids = roots.join(roots.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("fp", "component_id")
-    return fps.join(ids, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    ids = roots.join(roots.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("fp", "root", "component_id")
+    return fps.join(ids, "fp").select("doc_id", "fp", "root", "component_id")
 
 
 def keep_first(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those that have an earlier near-duplicate.
 
-    ``groups`` comes from ``near_duplicates(docs)``.  The row whose ``doc_id`` is its
-    group's ``component_id`` stays, once if it is repeated; rows without a ``doc_id`` stay.
+    ``groups`` comes from ``grouped(docs)``.  Of each group one row stays whose ``doc_id`` is the
+    ``component_id``; rows without a ``doc_id`` stay.  Rows that share a ``doc_id`` are
+    told apart by their fingerprints, so unrelated texts under one id do not replace each other.
     """
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    again = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(small_side(gone), "doc_id", "left_anti")
-    if again.isEmpty():
-        return kept.select(docs.columns)
-    return kept.join(again, "doc_id", "left_anti").unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    first = F.col("doc_id") == F.col("component_id")
+    gone = groups.where(~first).select("doc_id").distinct()
+    shared = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if shared.isEmpty():
+        return docs.join(small_side(gone), "doc_id", "left_anti").select(docs.columns)
+    shared = stored(shared, "shared-ids")
+
+    @F.arrow_udf("long")
+    def fp(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in texts:
+            yield pa.array([fingerprint(t.as_py()) for t in part], pa.int64())
+
+    alone = docs.join(shared, "doc_id", "left_anti").join(small_side(gone), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.join(shared, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"), "doc_id", fp(F.col("text").cast("string")).alias("fp"))
+    stay = groups.where(first).join(shared, "doc_id", "left_semi").groupBy("doc_id", "root").agg(F.min("fp").alias("fp")).select("doc_id", "fp")
+    return alone.unionByName(rows.join(stay, ["doc_id", "fp"], "left_semi").dropDuplicates(["doc_id", "fp"]).select("row.*"))

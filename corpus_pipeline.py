@@ -23,8 +23,8 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near-duplicates."""
-    return simhash.keep_first(docs, stored(simhash.near_duplicates(docs), "near-duplicates"))
+    """Keep one document with the smallest id of each group of SimHash near-duplicates."""
+    return simhash.keep_first(docs, stored(simhash.grouped(docs), "near-duplicates"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

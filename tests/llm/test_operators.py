@@ -71,6 +71,14 @@ def test_simhash_groups_equal_brute_force(docs, max_bits, group_rows):
     assert rows_of(simhash.near_duplicates(docs, max_bits=max_bits, group_rows=group_rows)) == expected
 
 
+def test_unrelated_texts_under_one_id_stay(spark, tmp_path):
+    rng = random.Random(6)
+    a, b, c, d = (sentence(rng, 80) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (4, d), (None, a)]
+    out = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert rows_of(out) == Counter([(1, a), (2, b), (3, c), (3, d), (None, a)])
+
+
 def test_packing_round_trip(docs):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer, pieces, sequences = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), defaultdict(list), defaultdict(list)
