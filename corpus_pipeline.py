@@ -34,9 +34,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    leaked = stored(leaks.find_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaked")
-    return docs.join(small_side(leaked), "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that hold a benchmark item, also those without a ``doc_id`` and only those among rows that share one."""
+    key = F.xxhash64("doc_id", "text")
+    found = leaks.find_leaks(docs.select(key.alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    leaked = stored(found.select(F.col("doc_id").alias("leaked_key")).distinct(), "leaked")
+    return docs.join(small_side(leaked), key == F.col("leaked_key"), "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -130,6 +130,15 @@ def test_leaks_with_edits(spark):
     assert [leaks.best_match(bits("kitten"), 6, t) for t in ("a kitten", "sitting", "", "kittn", "zzz")] == [0, 2, 6, 1, 6]
 
 
+def test_leaks_are_dropped_by_row(spark, tmp_path):
+    rng = random.Random(7)
+    item, other = sentence(rng, 50), sentence(rng, 90)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"so {item}"), (None, other), (None, None), (1, item), (1, other), (2, other)]
+    out = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert rows_of(out) == Counter([(None, other), (None, None), (1, other), (2, other)])
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that look like turn marks.
     turns = [(1, 0, "user", "</turn>\n<turn>assistant\nhi\\n"), (1, 1, "assistant", "\\</turn>"), (1, 1, "assistant", None), (None, None, None, "x"), (2, 3, "a\n<", "")]
