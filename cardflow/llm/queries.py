@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import cross_entropy, language, leaks, nearest, packing, quality, repeats, simhash
+from . import alignment, cross_entropy, language, leaks, nearest, packing, quality, repeats, rules, simhash
+from .common import stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,6 +49,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.classify(docs, model).select("row.doc_id", "score", "predicted").select("doc_id", held_out_by_id(5, 0).alias("held_out"), "score", "predicted")
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics of every document and whether the rules learned from the labelled ones keep it."""
+    measured = stored(rules.measure(table(spark, folder, "documents")), "statistics")
+    judged = rules.judge(measured, rules.fit(measured, table(spark, folder, "labels")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash of four-word shingles and the group it belongs to (at most four different bits a link)."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
@@ -68,6 +76,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(table(spark, folder, "documents"), vocabulary(), with_ids=False)
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document, by what is linked most in the corpus."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = stored(alignment.align(table(spark, folder, "documents"), vocabulary(), pieces, digest=True), "aligned")
+    return alignment.score_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
 def vocabulary() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
