@@ -29,11 +29,10 @@ from cardflow.operators.joins import small_side
 from .common import stored
 from .packing import CachedTokenizer
 
-_CACHED_CHUNKS = 400_000
+_CACHED_CHUNKS = 200_000
 _CHUNK = re.compile(" *[^ ]+| +")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-_TEXT_BYTES = 8 << 20  # text aligned at once
-_LINKS = [("doc", pa.int64()), ("pair", pa.int64()), ("times", pa.int64())]
+_TEXT_BYTES = 2 << 20  # text aligned at once
 
 
 class PieceTokenizer:
