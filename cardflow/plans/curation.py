@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ledger
 from ..operators.merchants import (
     categorise_once, conflicting_mappings, merchant_additions_plan, unmapped_merchant_keys, with_current_keys,
 )
-from .enriched import rebuild_enriched
+from ..schemas import MERCHANT_COLUMNS
+from .enriched import rebuild_enriched, register_enriched
 from .ingest import ingest_new_statements
 from .warehouse import Warehouse, materialize
 
@@ -51,6 +54,33 @@ def month_end_run(wh: Warehouse, files: DataFrame, additions: DataFrame) -> Data
     return enriched
 
 
+SET_UP_TABLES = ("card_payments", "card_transactions", "card_installments", "statement_rejects", "ingest_ledger", "merchant_dim")
+
+
+def set_up(wh: Warehouse, files: DataFrame, dim: DataFrame, database: str = "default") -> None:
+    """Build the warehouse anew from the statement files and the merchant dimension, and name its tables.
+
+    Facts, rejects and ledger of earlier loads are removed together.  Afterwards ``SET_UP_TABLES`` and
+    ``enriched_transactions`` can be queried by name from every session that shares the catalog.
+    """
+    wh.reset()
+    wh.replace("merchant_dim", materialize(dim.select(*MERCHANT_COLUMNS)))
+    ingest_new_statements(files, wh)
+    rebuild_enriched(wh.read("card_transactions"), wh.read("merchant_dim"), wh)
+    wh.register_tables(SET_UP_TABLES, database)
+    register_enriched(wh, database=database)
+
+
+def table_totals(spark: SparkSession, names: tuple[str, ...], database: str = "default") -> DataFrame:
+    """``table_name, rows, amount_total`` of named tables; the total is NULL for a table without amounts."""
+    parts = []
+    for name in names:
+        table = spark.table(f"`{database}`.`{name}`")
+        total = F.coalesce(F.sum("amount"), F.lit(0)) if "amount" in table.columns else F.lit(None)
+        parts.append(table.agg(F.count(F.lit(1)).alias("rows"), total.cast("decimal(20,2)").alias("amount_total")).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def compact_ledger(wh: Warehouse) -> DataFrame:
     """Replace the ledger with one row per path; gives the rows it now has."""
     compacted = materialize(ledger.compact_ledger(wh.read("ingest_ledger")))

@@ -73,6 +73,19 @@ def read_enriched(wh: Warehouse) -> DataFrame:
     return rows.select(*ENRICHED_COLUMNS)
 
 
+def register_enriched(wh: Warehouse, name: str = "enriched_transactions", database: str = "default") -> None:
+    """Give the enriched table a name in the session catalog; it always shows what :func:`read_enriched` gives."""
+    since = "SELECT {0}, max(run) AS since FROM {1} WHERE {0} IS NOT NULL GROUP BY {0}"
+    types = {f.name: f.dataType.simpleString() for f in _stored_schema().fields}
+    wh.register(name, f"""
+        SELECT {", ".join(f"CAST(t.{c} AS {types[c]}) AS {c}" for c in ENRICHED_COLUMNS)}
+        FROM {wh.folder_sql(ENRICHED)} t
+        LEFT JOIN ({since.format("merchant_key", wh.folder_sql(REPLACED))}) k ON t.merchant_key = k.merchant_key
+        LEFT JOIN ({since.format("batch_id", wh.folder_sql(REPLACED))}) b ON t.batch_id = b.batch_id
+        WHERE t.run <= (SELECT max(run) FROM {wh.folder_sql(REPLACED)})
+          AND (k.since IS NULL OR t.run >= k.since) AND (b.since IS NULL OR t.run >= b.since)""", database)
+
+
 def changed_keys(old_dim: DataFrame, new_dim: DataFrame) -> DataFrame:
     """Keys whose set of dimension rows (with multiplicity) differs between snapshots."""
     def counted(d, name):

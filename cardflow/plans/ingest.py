@@ -1,8 +1,9 @@
 """Batch ingest: load new statement files into the warehouse, safely rerunnable.
 
-One run is one batch.  Its id is the largest one in use plus one, and
-the ledger is appended last, so a run that crashes before the ledger write is
-retried with the same id and overwrites its own partial output.
+A load reserves its batch id before it writes, and the ledger is appended last, so
+a run that crashes before the ledger write is retried with the same id and overwrites
+its own partial output.  Large loads are divided by bytes, so that what a load keeps on the
+executors' disks is bounded.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import DEFAULT_STATEMENT_GLOB
@@ -22,13 +23,18 @@ from ..operators.statements import StatementExtraction
 from ..sources.statements import binary_file_folder, spread_files
 from .warehouse import BATCHED_TABLES, Warehouse, materialize
 
+# The most that is loaded at once: what a load keeps on the executors' disks is about as large.
+BYTES_AT_ONCE = 1 << 40
+FILES_PER_BATCH = 10_000
 OUTCOME_COLUMNS = ["path", "batch_id", "status", "payments", "transactions", "installments", "rejects"]
 
 
-def load_batch(files: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame:
-    """Extract ``files`` and replace batch ``batch_id`` of the facts, rejects and outcomes.
+def load_batch(files: DataFrame, wh: Warehouse, batch_id: int, sent: DataFrame | None = None, add: bool = False) -> DataFrame:
+    """Extract ``files`` and replace batch ``batch_id`` of the facts, rejects and outcomes, or ``add`` to it.
 
     ``files`` is used as partitioned; callers spread a single-split scan first.
+    ``sent`` lists the paths that ``files`` should have: one that is missing, because a decoder
+    left it out, counts as a file that cannot be decoded.
 
     The page scan, the typed records and the per-file status are persisted
     once and feed every write, so each file is decoded, scanned and typed a
@@ -36,6 +42,8 @@ def load_batch(files: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame:
     the files.
     """
     ex = StatementExtraction(files, glob=None, spread=False)
+    if sent is not None:
+        ex.file_status = sent.select("path").join(ex.file_status, "path", "left").select("path", F.coalesce("decodable", F.lit(False)).alias("decodable"))
     ex.file_status = ex.file_status.persist(StorageLevel.MEMORY_AND_DISK)
     ex.scan = ex.scan.persist(StorageLevel.MEMORY_AND_DISK)
     ex.typed = ex.typed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -54,7 +62,7 @@ def load_batch(files: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame:
             "file_loads": ex.file_outcomes(rejects),
         }
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            pending = [pool.submit(wh.write_batch, name, df.select("*", bid), batch_id) for name, df in outputs.items()]
+            pending = [pool.submit(wh.write_batch, name, df.select("*", bid), batch_id, add) for name, df in outputs.items()]
             for job in pending:
                 job.result()
     finally:
@@ -75,24 +83,57 @@ def with_paths(files: DataFrame, paths: DataFrame) -> DataFrame:
     return chosen.repartition(cores) if files.rdd.getNumPartitions() < cores else chosen
 
 
-def ingest_new_statements(files: DataFrame, wh: Warehouse, glob: str = DEFAULT_STATEMENT_GLOB) -> DataFrame:
+def divide(files: DataFrame, max_bytes: int, max_files: int | None = None) -> tuple[DataFrame, int]:
+    """``path, part`` and the number of parts: files dealt out so that a part has about ``max_bytes`` bytes and ``max_files`` files.
+
+    ``files`` has ``path`` and ``length`` and should be stored.  Paths are hashed into small buckets, and
+    neighbouring buckets fill a part, so only the buckets' totals are added up in order.
+    """
+    share = F.col("length") / F.lit(float(max_bytes)) + (F.lit(1 / max_files) if max_files else F.lit(0.0))
+    total = files.agg(F.sum(share)).first()[0]
+    if total is None or total <= 1:
+        return files.select("path", F.lit(0).alias("part")), int(total is not None)
+    dealt = files.select("path", share.alias("share"), F.pmod(F.xxhash64("path"), F.lit(64 * int(total + 1))).alias("bucket"))
+    before = F.sum("share").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
+    parts = materialize(dealt.groupBy("bucket").agg(F.sum("share").alias("share")).select("bucket", F.floor(F.coalesce(before, F.lit(0.0)) + 1e-9).cast("int").alias("part")))
+    return dealt.join(F.broadcast(parts), "bucket").select("path", "part"), parts.agg(F.max("part")).first()[0] + 1
+
+
+def record_batch(paths: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame:
+    """Record the files of a finished batch in the ledger; returns their outcomes.
+
+    If another load recorded one of them in the meantime, its rows are taken out of this batch again.
+    """
+    wh.write_batch("ingest_ledger", paths.select("path"), batch_id)
+    others = wh.read("ingest_ledger").where(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))
+    twice = materialize(others.join(small_side(paths.select("path")), "path", "left_semi").select("path").distinct())
+    if not twice.isEmpty():
+        for name in BATCHED_TABLES:
+            own = wh.read(name).where(F.col("batch_id") == batch_id)
+            wh.write_batch(name, materialize(own.join(small_side(twice), "path", "left_anti")), batch_id)
+    return wh.read("file_loads").where(F.col("batch_id") == batch_id).select(*OUTCOME_COLUMNS)
+
+
+def ingest_new_statements(files: DataFrame, wh: Warehouse, glob: str = DEFAULT_STATEMENT_GLOB, load: str = "statements",
+                          bytes_at_once: int = BYTES_AT_ONCE) -> DataFrame:
     """Load every file not yet in the ledger as one new batch; returns per-file outcomes.
 
-    With no new file nothing is written and no row is returned.
+    With no new file nothing is written and no row is returned.  Loads that run at the same time need
+    different names in ``load``.  More than ``bytes_at_once`` bytes are loaded part by part,
+    each of which reads ``files`` again; for a folder of real files use :func:`ingest_landing_folder`.
     """
-    ledger = wh.read("ingest_ledger")
-    batch_id = wh.next_batch()
-    new_paths = find_new_statement_files(files, ledger, glob).select("path").persist(StorageLevel.MEMORY_AND_DISK)
+    new = find_new_statement_files(files, wh.read("ingest_ledger"), glob).select("path", "length").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if new_paths.isEmpty():
+        paths, parts = divide(new, bytes_at_once)
+        if not parts:
             return wh.spark.createDataFrame([], wh.read("file_loads").select(*OUTCOME_COLUMNS).schema)
-        new_files = with_paths(files, new_paths)
-        outcomes = load_batch(new_files, wh, batch_id)
+        batch_id = wh.reserve_batch(load)
+        for part in range(parts):
+            outcomes = load_batch(with_paths(files, paths.where(F.col("part") == part).select("path")), wh, batch_id, add=part > 0)
     finally:
-        new_paths.unpersist()
-    # The ledger is written last: a crash before this line leaves the batch id free.
-    wh.write_batch("ingest_ledger", outcomes.select("path", F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
-    return outcomes
+        new.unpersist()
+    # The ledger is written last: until then the files count as not loaded.
+    return record_batch(outcomes, wh, batch_id)
 
 
 def exact_path(path: str) -> str:
@@ -101,32 +142,31 @@ def exact_path(path: str) -> str:
 
 
 def ingest_landing_folder(spark, folder: str, wh: Warehouse, glob: str = DEFAULT_STATEMENT_GLOB, recursive: bool = False,
-                          decoder=None, files_per_batch: int = 10_000) -> DataFrame:
+                          decoder=None, files_per_batch: int = FILES_PER_BATCH, bytes_per_batch: int = BYTES_AT_ONCE) -> DataFrame:
     """Ingest a folder of statement files, reading the bytes of new files only.
 
-    The folder is listed with Spark's ``binaryFile`` source without its
+    The folder is listed once, with Spark's ``binaryFile`` source without its
     ``content`` column, so listing reads no file bytes; the listing is
-    anti-joined with the ledger.  New files are loaded in batches of at most
-    ``files_per_batch``, in the order of their paths, until none is left: the driver names that many
-    paths at a time, and a stopped load goes on with the files that are not in the ledger.
+    anti-joined with the ledger.  New files are divided into batches of about
+    ``files_per_batch`` files and ``bytes_per_batch`` bytes at most: the driver names the files of one
+    batch at a time, and a stopped load goes on with the files that are not in the ledger.
     ``decoder`` turns file bytes into UTF-8 text with form feeds
     between pages before extraction, for example
     :func:`cardflow.sources.statements.pdf_text_pages` for PDF files; by
-    default the bytes are taken to be that text already.  Returns the outcomes of all files loaded.
+    default the bytes are taken to be that text already.  Every file sent is recorded, also one
+    that the decoder leaves out.  Returns the outcomes of all files loaded.
     """
     listing = binary_file_folder(spark, folder, glob, recursive)
+    new = materialize(find_new_statement_files(listing, wh.read("ingest_ledger"), glob).select("path", "length"))
+    dealt, parts = divide(new, bytes_per_batch, files_per_batch)
     loaded: list[int] = []
-    while True:
-        new = find_new_statement_files(listing, wh.read("ingest_ledger"), glob)
-        paths = [r["path"] for r in new.select("path").orderBy("path").limit(files_per_batch).collect()]
-        if not paths:
-            break
-        files = spread_files(spark.read.format("binaryFile").load([exact_path(p) for p in paths]).select(
+    for part in range(parts):
+        sent = dealt.where(F.col("part") == part).select("path")
+        files = spread_files(spark.read.format("binaryFile").load([exact_path(r["path"]) for r in sent.collect()]).select(
             "path", F.col("modificationTime").alias("modification_time"), "length", "content"
         ))
-        batch_id = wh.next_batch()
-        outcomes = load_batch(files if decoder is None else decoder(files), wh, batch_id)
-        wh.write_batch("ingest_ledger", outcomes.select("path", F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
+        batch_id = wh.reserve_batch(f"folder {folder}")
+        record_batch(load_batch(files if decoder is None else decoder(files), wh, batch_id, sent), wh, batch_id)
         loaded.append(batch_id)
     return wh.read("file_loads").where(F.col("batch_id").isin(loaded)).select(*OUTCOME_COLUMNS)
 

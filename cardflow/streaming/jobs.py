@@ -21,7 +21,7 @@ from ..operators.joins import small_side
 from ..operators.ledger import recorded_paths
 from ..operators.merchants import enrich
 from ..operators.statements import StatementExtraction
-from ..plans.ingest import OUTCOME_COLUMNS, load_batch
+from ..plans.ingest import OUTCOME_COLUMNS, load_batch, record_batch
 from ..plans.warehouse import Warehouse, is_missing_path, materialize
 from ..schemas import LINEAGE_COLUMNS, MERCHANT_COLUMNS, MERCHANTS, TRANSACTION_COLUMNS, TRANSACTIONS
 from ..sources.statements import spread_files
@@ -57,15 +57,14 @@ def ingest_statements_stream(spark: SparkSession, source: str, wh: Warehouse, ch
                              fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Batch ingest per micro-batch, safe beside other loads of the same warehouse.
 
-    Each micro-batch gets a ``batch_id`` that no other load uses, and a replay gets the same one.
+    Each micro-batch reserves a ``batch_id`` that no other load uses, and a replay gets the same one.
     Paths that another batch recorded are skipped, and the files loaded are recorded last.
     """
     def process(batch: DataFrame, epoch: int) -> None:
         batch_id = wh.batch_of_epoch(checkpoint, epoch)
         others = wh.read("ingest_ledger").where(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))
         files = spread_files(batch).join(small_side(recorded_paths(others), computed=True), "path", "left_anti")
-        outcomes = load_batch(files, wh, batch_id)
-        wh.write_batch("ingest_ledger", outcomes.select("path", F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
+        record_batch(load_batch(files, wh, batch_id), wh, batch_id)
 
     _run(_statements(spark, source, fmt, glob, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)
     return wh.read("file_loads").select(*OUTCOME_COLUMNS)

@@ -2,8 +2,10 @@
 
 import datetime as dt
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardflow.operators import merchants as M
@@ -39,6 +41,64 @@ def test_batch_and_stream_loads_share_a_warehouse(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [("a.pdf", 0), ("b.pdf", 1), ("c.pdf", 2), ("d.pdf", 3)]
 
 
+def test_stream_during_a_batch_load_that_crashes_once(spark, tmp_path):
+    wh, inbox, drops = Warehouse(spark, str(tmp_path / "wh")), tmp_path / "in", tmp_path / "drops"
+    inbox.mkdir()
+    (inbox / "a.pdf").write_text(PAGE)
+    runs = []
+
+    def stream_meanwhile(files):
+        """Runs once the load has its batch id: a stream loads a file of its own, and one that this load has too."""
+        runs.append(1)
+        if len(runs) == 1:
+            I.load_batch(files, wh, 0)  # facts are written, then the load dies
+            raise ConnectionError
+        drop(spark, drops, f"b{len(runs)}.pdf")
+        spark.read.format("binaryFile").load(str(inbox / "both.pdf")).selectExpr("path", "modificationTime modification_time", "length", "content").write.mode("append").parquet(str(drops))
+        SJ.ingest_statements_stream(spark, str(drops), wh, str(tmp_path / "checkpoint"))
+        return files
+
+    (inbox / "both.pdf").write_text(PAGE)
+    with pytest.raises(ConnectionError):
+        I.ingest_landing_folder(spark, str(inbox), wh, decoder=stream_meanwhile)
+    for _ in range(2):
+        I.ingest_landing_folder(spark, str(inbox), wh, decoder=stream_meanwhile)
+    for name in ("card_transactions", "ingest_ledger", "file_loads"):
+        rows = wh.read(name).select(F.element_at(F.split("path", "/"), -1)).collect()
+        assert sorted(r[0] for r in rows) == ["a.pdf", "b2.pdf", "both.pdf"], name
+
+
+def test_claims_never_share_a_batch(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with ThreadPoolExecutor(4) as pool:
+        got = list(pool.map(wh.reserve_batch, ["one", "two", "three", "four"]))
+    assert len(set(got)) == 4
+    assert [wh.reserve_batch(k) for k in ("one", "two", "three", "four")] == got  # none of them has finished
+
+
+def test_files_that_a_decoder_leaves_out_are_recorded(spark, tmp_path):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    for name in ("a.pdf", "lost.pdf"):
+        (inbox / name).write_text(PAGE)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    load = lambda: I.ingest_landing_folder(spark, str(inbox), wh, decoder=lambda files: files.where(~F.col("path").contains("lost")))
+    assert {r["path"][-8:]: (r["status"], r["transactions"], r["rejects"]) for r in load().collect()} == {
+        "in/a.pdf": ("loaded", 1, 0), "lost.pdf": ("decode_error", 0, 1)}
+    assert load().isEmpty()
+
+
+def test_large_loads_are_divided_by_bytes(spark, tmp_path):
+    files = files_frame(spark, [(f"{i}.pdf", PAGE) for i in range(40)])
+    whole, parts = Warehouse(spark, str(tmp_path / "whole")), Warehouse(spark, str(tmp_path / "parts"))
+    dealt, n = I.divide(files, 10 * len(PAGE))
+    assert n >= 4 and max(r["count"] for r in dealt.groupBy("part").count().collect()) <= 12 and dealt.count() == 40
+    I.ingest_new_statements(files, whole)
+    assert I.ingest_new_statements(files, parts, bytes_at_once=15 * len(PAGE)).count() == 40
+    for name in ("card_transactions", "ingest_ledger", "file_loads"):
+        assert Counter(parts.read(name).collect()) == Counter(whole.read(name).collect())
+
+
 def test_folder_with_glob_characters_loads_in_batches(spark, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()
