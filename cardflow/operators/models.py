@@ -9,6 +9,8 @@ mergeable quantile sketches per key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -85,14 +87,20 @@ def predict_categories(model, features: DataFrame) -> DataFrame:
 
 
 def merchant_category_classifier(transactions: DataFrame, dim: DataFrame) -> DataFrame:
-    """Train on mapped keys and predict a category for every unmapped key."""
+    """Train on mapped keys and predict a category for every unmapped key.
+
+    Without any mapped key to learn from, category and confidence are NULL.
+    """
     features = _key_tokens(transactions).persist()
     labels = category_labels(dim)
-    model = train_category_model(features, labels)
+    known = not features.join(small_side(labels), "merchant_key").isEmpty()
     dim_keys = small_side(dim.where(F.col("match_key").isNotNull()).select(F.col("match_key").alias("merchant_key")).distinct())
     unmapped = features.join(dim_keys, "merchant_key", "left_anti")
     # Predictions (one row per unmapped key) are stored, then the cached features released.
-    predicted = checkpointed(predict_categories(model, unmapped))
+    if known:
+        predicted = checkpointed(predict_categories(train_category_model(features, labels), unmapped))
+    else:
+        predicted = checkpointed(unmapped.selectExpr("merchant_key", "cast(null as string) as predicted_category", "cast(null as double) as confidence"))
     features.unpersist()
     return predicted
 
@@ -109,13 +117,15 @@ def holdout_accuracy(transactions: DataFrame, dim: DataFrame, fraction: float =
     return float(row["acc"]) if row["acc"] is not None else float("nan")
 
 
-def _monthly_totals(enriched: DataFrame) -> DataFrame:
+def _monthly_totals(enriched: DataFrame, as_of: dt.date | None) -> DataFrame:
     """``category, month, _i, amount_total`` for every month from a category's first to the last of all; 0 without spend.
 
+    Transactions dated after ``as_of`` (by default today) are left out: a mistyped year would move the last month.
     ``_i`` counts months.  The result has one row per category and month and is stored, since it is read several times.
     """
+    today = F.current_date() if as_of is None else F.lit(as_of)
     spent = checkpointed(
-        enriched.where(F.col("posted_at").isNotNull() & F.col("amount").isNotNull())
+        enriched.where(F.col("posted_at").isNotNull() & F.col("amount").isNotNull() & (F.to_date("posted_at") <= today))
         .groupBy(C.month_start("posted_at").alias("month"), "category").agg(F.sum("amount").alias("amount_total"))
         .withColumn("_i", F.year("month") * 12 + F.month("month") - 1)
     )
@@ -130,16 +140,17 @@ def _monthly_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
-def monthly_spend_forecast(enriched: DataFrame) -> DataFrame:
+def monthly_spend_forecast(enriched: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Next month's spend per category: a least-squares trend over its whole history.
 
     Per category the monthly totals from its first month to the latest month in
     the data, 0 where nothing was spent, are fitted with ``regr_slope`` and
     ``regr_intercept``; the forecast is the trend's value one month later,
     with the residual standard deviation as a spread.  Categories with a
-    single month fall back to that month's total.
+    single month fall back to that month's total.  Dates after ``as_of`` (by default today) do not count;
+    :func:`transaction_anomaly_scores` lists such transactions with the reason ``date``.
     """
-    recent = _monthly_totals(enriched)
+    recent = _monthly_totals(enriched, as_of)
     last = recent.select(F.max("_i")).scalar()
     y = F.col("amount_total").cast("double")
     fit = recent.groupBy("category").agg(
@@ -226,7 +237,7 @@ def transaction_anomaly_scores(transactions: DataFrame, dim: DataFrame) -> DataF
     return scored.select(*cols, F.round(total, 4).alias("score"), reasons.alias("reasons"))
 
 
-def forecast_backtest(enriched: DataFrame, months: int = 6) -> DataFrame:
+def forecast_backtest(enriched: DataFrame, months: int = 6, as_of: dt.date | None = None) -> DataFrame:
     """Forecast each of the last ``months`` months from the months before it only.
 
     For every category and held-out month the same least-squares trend as
@@ -235,7 +246,7 @@ def forecast_backtest(enriched: DataFrame, months: int = 6) -> DataFrame:
     spend.  Monthly totals are small (months x categories), so the held-out
     months are a bounded list joined to them by month range.
     """
-    monthly = checkpointed(_monthly_totals(enriched))
+    monthly = checkpointed(_monthly_totals(enriched, as_of))
     last = monthly.agg(F.max("_i")).first()[0]
     if last is None:
         return monthly.sparkSession.createDataFrame(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ledger
+from ..operators.history import change_history, start_history
 from ..operators.merchants import (
     categorise_once, conflicting_mappings, merchant_additions_plan, unmapped_merchant_keys, with_current_keys,
 )
@@ -28,6 +30,19 @@ def add_mappings(wh: Warehouse, additions: DataFrame) -> DataFrame:
     return plan
 
 
+def record_dimension(wh: Warehouse, dim: DataFrame, changed_at: dt.datetime | None = None) -> DataFrame:
+    """Store in ``merchant_history`` since when each mapping of ``dim`` holds; returns that history.
+
+    The first dimension recorded counts as having held always; ``changed_at`` says when it became a later one.
+    """
+    if changed_at is None:
+        history = start_history(dim)
+    else:
+        history = change_history(wh.read("merchant_history"), dim, changed_at)
+    wh.replace("merchant_history", materialize(history))
+    return wh.read("merchant_history")
+
+
 def recategorise_history(wh: Warehouse) -> DataFrame:
     """Store the current merchant keys in the transaction table and categorise every transaction exactly once.
 

@@ -8,17 +8,26 @@ seeded from the tables they start from, and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clusters as CL
+from ..operators import history as H
 from ..operators import extract as X
 from ..operators import ledger as L
 from ..operators import merchants as M
 from ..operators import models as MO
 from ..operators import reports as R
 from ..operators import sketches as K
+from ..operators.allocation import payment_allocation as _allocation
+from ..operators.layout_mining import layout_candidates as _layouts
+from ..operators.page_breaks import records_across_pages as _across_pages
+from ..operators.reissues import reissued_statements as _reissued
+from ..operators.similar import similar_merchants as _similar
 from ..operators.statements import StatementExtraction
+from ..operators.store_names import learned_merchant_keys as _learned
 from ..operators.validate import validate_statement_files as _validate
 from ..session import ensure_utc, scratch_dir
 from ..sources import statements as S
@@ -148,6 +157,28 @@ def month_end_run(spark: SparkSession, folder: str) -> DataFrame:
     return curation.month_end_run(wh, t.statement_files, t.merchant_additions)
 
 
+def set_up_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a warehouse from the statements, name its tables and add them up by name in another session."""
+    t = _tables(spark, folder)
+    curation.set_up(Warehouse(spark, scratch_dir(spark, "set-up")), t.statement_files, t.merchant_dim)
+    return curation.table_totals(spark.newSession(), (*curation.SET_UP_TABLES, "enriched_transactions"))
+
+
+def reissued_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of statement files that share at least four fifths of their records."""
+    return _reissued(_tables(spark, folder).statement_files, _extraction(spark, folder).records)
+
+
+def records_across_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that a page break hides from extraction, with their money."""
+    return _across_pages(_extraction(spark, folder).remainders())
+
+
+def layout_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Record layouts that extraction does not know, proposed from what it leaves of the pages."""
+    return _layouts(_extraction(spark, folder).remainders())
+
+
 # Merchant dimension -----------------------------------------------------------
 
 def search_merchants(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,6 +212,31 @@ def recategorise_history(spark: SparkSession, folder: str) -> DataFrame:
     return curation.recategorise_history(wh)
 
 
+def learned_merchant_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Store names for the descriptions that the merchant key rule leaves blank."""
+    return _learned(_tables(spark, folder).card_transactions)
+
+
+def similar_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """The three mapped merchants spelt most like each unmapped key."""
+    t = _tables(spark, folder)
+    return _similar(t.card_transactions, t.merchant_dim)
+
+
+def enrich_as_of_date(spark: SparkSession, folder: str, change_date: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Transactions with the mapping that held on their date; the dimension changed at ``change_date``."""
+    t = _tables(spark, folder)
+    wh = Warehouse(spark, scratch_dir(spark, "as-of-date"))
+    curation.record_dimension(wh, t.merchant_dim_earlier)
+    return H.enrich_as_of_date(t.card_transactions, curation.record_dimension(wh, t.merchant_dim, change_date))
+
+
+def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which payment or refund settled which charge, oldest first, and what is left of both."""
+    t = _tables(spark, folder)
+    return _allocation(t.card_transactions, t.card_installments, t.card_payments, t.account_statements)
+
+
 def write_enriched_by_month(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return E.write_enriched_by_month(_enriched(t), scratch_dir(spark, "enriched-by-month"))

@@ -54,6 +54,9 @@ INSTALLMENTS = T.StructType([
 
 MERCHANTS = T.StructType([T.StructField(c, T.StringType()) for c in MERCHANT_COLUMNS])
 
+# Merchant mappings with the time in which they held; NULL is an open end.
+MERCHANT_HISTORY = T.StructType([*MERCHANTS.fields, T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType())])
+
 REJECTS = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("page_no", T.IntegerType()),
@@ -80,6 +83,7 @@ TABLE_SCHEMAS = {
     "card_installments": INSTALLMENTS,
     "merchant_dim": MERCHANTS,
     "merchant_additions": MERCHANTS,
+    "merchant_history": MERCHANT_HISTORY,
     "statement_rejects": REJECTS,
     "file_loads": FILE_LOADS,
 }

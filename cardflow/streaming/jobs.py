@@ -11,12 +11,13 @@ the restartable checkpoint decides which files are new.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import columns as C
 from ..functions.columns import DEFAULT_STATEMENT_GLOB, name_matches
+from ..operators.allocation import account_of_path
 from ..operators.joins import small_side
 from ..operators.ledger import recorded_paths
 from ..operators.merchants import enrich
@@ -212,3 +213,68 @@ SELECT batch_id, count(*) AS transactions, count(DISTINCT path) AS files,
        sum(amount)::DECIMAL(20,2) AS amount_total, sum(cashback)::DECIMAL(20,2) AS cashback_total
 FROM card_transactions GROUP BY batch_id
 """
+
+
+CHARGE_MONTH_SCHEMA = "account_no long, merchant_key string, month date, charge struct<last_charged_at: timestamp, last_amount: decimal(10,2)>, epoch long"
+MISSED_CHARGE_SCHEMA = "account_no long, merchant_key string, missed_month date, last_charged_at timestamp, last_amount decimal(10,2), withdrawn boolean, epoch long"
+MISSED_CHARGE = ["account_no", "merchant_key", "missed_month"]
+
+
+def missed_charges(months: DataFrame) -> DataFrame:
+    """Charges that came in three months running and then failed to, once the account has moved past that month.
+
+    ``months`` has the last ``charge`` of each account, merchant key and month; parts of a month may be apart.
+    """
+    whole = months.groupBy("account_no", "merchant_key", "month").agg(F.max("charge").alias("charge"))
+    in_order = Window.partitionBy("account_no", "merchant_key").orderBy("month")
+    missed = F.add_months("month", 1)
+    three = (F.lag("month", 1).over(in_order) == F.add_months("month", -1)) & (F.lag("month", 2).over(in_order) == F.add_months("month", -2))
+    gone = whole.select("*", missed.alias("missed_month"), three.alias("three"), F.lead("month").over(in_order).alias("next")).where("three and (next is null or next > missed_month)")
+    latest = months.groupBy("account_no").agg(F.max("month").alias("latest"))
+    return gone.join(latest, "account_no").where("latest > missed_month").select(*MISSED_CHARGE, "charge.*")
+
+
+def stream_missed_charges(spark: SparkSession, source: str, statements: DataFrame, wh: Warehouse, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alert when a merchant that charged an account every month fails to; returns what is missed at the end.
+
+    Each micro-batch is reduced to the last charge per account, key and month.  The accounts it touches are
+    looked at again over all months so far, and what is newly missed enters the log ``missed_charge_alerts``, once.  A
+    charge that arrives late withdraws its alert with a second row.  All of it is stored per micro-batch,
+    so a replay after a restart replaces its own rows and sends nothing twice.
+    """
+    accounts = materialize(account_of_path(statements).where(F.col("account_no").isNotNull()))
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        rows = batch.where("posted_at is not null and merchant_key <> '' and amount > 0").join(small_side(accounts), "path")
+        charge = F.max(F.struct(F.col("posted_at").alias("last_charged_at"), F.col("amount").alias("last_amount"))).alias("charge")
+        write_epoch(wh, "charge_months", rows.groupBy("account_no", "merchant_key", C.month_start("posted_at").alias("month")).agg(charge), epoch)
+        months = read_epochs(wh, "charge_months", CHARGE_MONTH_SCHEMA).where(F.col("epoch") <= epoch)
+        touched = small_side(months.where(F.col("epoch") == epoch).select("account_no").distinct())
+        missed = materialize(missed_charges(months.join(touched, "account_no", "left_semi")))
+        log = read_epochs(wh, "missed_charge_alerts", MISSED_CHARGE_SCHEMA).where(F.col("epoch") < epoch).join(touched, "account_no", "left_semi")
+        sent = materialize(log.groupBy(*MISSED_CHARGE).agg(F.max("withdrawn").alias("withdrawn"), F.max("last_charged_at").alias("last_charged_at"), F.max("last_amount").alias("last_amount")))
+        new = missed.join(sent, MISSED_CHARGE, "left_anti").withColumn("withdrawn", F.lit(False))
+        late = sent.where("not withdrawn").join(missed, MISSED_CHARGE, "left_anti").withColumn("withdrawn", F.lit(True))
+        write_epoch(wh, "missed_charge_alerts", new.unionByName(late), epoch)
+
+    _run(table_stream(spark, source, TRANSACTIONS, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)
+    return missed_charges(read_epochs(wh, "charge_months", CHARGE_MONTH_SCHEMA))
+
+
+STREAM_MISSED_CHARGES_SQL = """
+WITH accounts AS (SELECT path, min(account_no) AS account_no FROM account_statements WHERE path IS NOT NULL GROUP BY path),
+t AS (
+  SELECT account_no, merchant_key, posted_at, amount, date_trunc('month', timezone('UTC', posted_at))::DATE AS m
+  FROM card_transactions JOIN accounts USING (path) WHERE posted_at IS NOT NULL AND merchant_key <> '' AND amount > 0),
+k AS (SELECT DISTINCT account_no, merchant_key, m FROM t),
+missed AS (
+  SELECT a.account_no, a.merchant_key, (a.m + INTERVAL 1 MONTH)::DATE AS missed_month
+  FROM k a JOIN k b ON b.account_no = a.account_no AND b.merchant_key = a.merchant_key AND b.m = a.m - INTERVAL 1 MONTH
+  JOIN k c ON c.account_no = a.account_no AND c.merchant_key = a.merchant_key AND c.m = a.m - INTERVAL 2 MONTH
+  WHERE NOT EXISTS (SELECT 1 FROM k d WHERE d.account_no = a.account_no AND d.merchant_key = a.merchant_key AND d.m = a.m + INTERVAL 1 MONTH)
+    AND EXISTS (SELECT 1 FROM k d WHERE d.account_no = a.account_no AND d.m > a.m + INTERVAL 1 MONTH))
+SELECT missed.*, max(posted_at) AS last_charged_at, arg_max(amount, (posted_at, amount)) AS last_amount
+FROM missed JOIN t ON t.account_no = missed.account_no AND t.merchant_key = missed.merchant_key AND t.m < missed_month
+GROUP BY ALL
+"""

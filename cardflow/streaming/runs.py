@@ -59,3 +59,8 @@ def stream_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 def stream_batch_totals(spark: SparkSession, folder: str) -> DataFrame:
     t, wh, ckpt = _setup(spark, folder, "batch-stream")
     return J.stream_batch_totals(spark, drop_glob(folder, "card_transactions"), wh, ckpt)
+
+
+def stream_missed_charges(spark: SparkSession, folder: str) -> DataFrame:
+    t, wh, ckpt = _setup(spark, folder, "missed-charges")
+    return J.stream_missed_charges(spark, drop_glob(folder, "card_transactions"), t.account_statements, wh, ckpt)

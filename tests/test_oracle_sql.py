@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardflow.operators import ledger, merchants, reports, sketches
+from cardflow.operators import allocation, history, ledger, merchants, reports, similar, sketches
 from cardflow.plans import ingest, jobs
 from cardflow.streaming import jobs as stream_jobs
 from cardflow.streaming import runs
@@ -47,6 +47,10 @@ CASES = [
     ("installment_missing_months", jobs.installment_missing_months, reports.INSTALLMENT_MISSING_MONTHS_SQL, False),
     ("merchant_category_drift", jobs.merchant_category_drift, merchants.MERCHANT_CATEGORY_DRIFT_SQL, False),
     ("statement_gaps_by_account", jobs.statement_gaps_by_account, ledger.STATEMENT_GAPS_BY_ACCOUNT_SQL, False),
+    ("enrich_as_of_date", jobs.enrich_as_of_date, history.ENRICH_AS_OF_DATE_SQL, False),
+    ("payment_allocation", jobs.payment_allocation, allocation.PAYMENT_ALLOCATION_SQL, False),
+    ("similar_merchants", jobs.similar_merchants, similar.SIMILAR_MERCHANTS_SQL, False),
+    ("stream_missed_charges", runs.stream_missed_charges, stream_jobs.STREAM_MISSED_CHARGES_SQL, False),
     ("stream_batch_totals", runs.stream_batch_totals, stream_jobs.STREAM_BATCH_TOTALS_SQL, False),
 ]
 
