@@ -40,7 +40,7 @@ def statement(rng, records):
 @pytest.fixture(scope="module")
 def files():
     rng = random.Random(8)
-    made = [(f"{i}.pdf", statement(rng, rng.randrange(30))) for i in range(60)]
+    made = [(f"{i}.pdf", statement(rng, rng.randrange(30))) for i in range(90)]
     base = made[7][1]
     return [*made, ("copy.pdf", made[3][1]), ("copy (1).pdf", made[3][1]), ("longer.pdf", base + "\n01/02/2024\nSHOP 5 ELM\n2%\n$0.10\n$1.00"),
             ("other order.pdf", base + "\f" + base), ("no.txt", base), ("empty.pdf", ""), ("bad.pdf", b"\xff")]
