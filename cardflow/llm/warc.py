@@ -40,13 +40,13 @@ _ARCHIVE_BYTES = 16 << 20
 
 
 def parse_arc(content: bytes) -> Iterator[dict[str, object]]:
-    """The records after the ``filedesc:`` record of an ARC file (plain or gzip), with their ``block``.
+    """The records after the ``filedesc:`` record that begins an ARC file (plain or gzip), with their ``block``.
 
     A file that ends within a record gives that record as far as it goes, marked ``truncated``.
     """
     if content[:2] == b"\x1f\x8b":
         content = gzip.decompress(content)
-    at, fields = 0, ARC_FIELDS["1"]
+    at, fields, first = 0, ARC_FIELDS["1"], True
     while at < len(content):
         if content[at:at + 1] in (b"\n", b"\r"):  # records are set apart by a line break
             at += 1
@@ -54,7 +54,7 @@ def parse_arc(content: bytes) -> Iterator[dict[str, object]]:
         end = content.find(b"\n", at)
         line = content[at:end if end >= 0 else len(content)].decode("utf-8", "replace").rstrip("\r")
         values = line.split(" ")
-        described = line.startswith("filedesc:")
+        described, first = first and line.startswith("filedesc:"), False  # later on it is a page's address
         names = ARC_FIELDS["2"] if described and len(values) >= 10 else ARC_FIELDS["1"] if described else fields
         if end < 0 or len(values) < len(names) or not values[-1].isdigit():
             raise ValueError(f"not an ARC record line at byte {at}: {line[:80]!r}")
