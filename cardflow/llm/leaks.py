@@ -77,6 +77,8 @@ class ItemMatcher:
             for i, offset in places:
                 item_id, m, budget, bits = self._items[i]
                 start = end + 1 - length - offset  # where the item would start without edits
+                if not budget and text[max(0, start - 1):start].isalnum() | text[start + m:start + m + 1].isalnum():
+                    continue  # without edits to spare, the item must not be part of longer words
                 block = start // (budget + 1)  # hits whose starts are this close are one place
                 if found.get(item_id) != 0 and (i, block) not in tried:
                     tried.add((i, block))
@@ -87,11 +89,12 @@ class ItemMatcher:
         return found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_chars: int = 12) -> DataFrame:
     """``doc_id, item_id, edits, item_chars``: every document that holds a benchmark item, and the edits of its best match.
 
     Texts are compared in lower case with white space as single spaces.  An item of
-    n characters may have ``error_rate * n`` edits (rounded down).  Items without text
+    n characters may have ``error_rate * n`` edits (rounded down); one too short for any must stand
+    between word borders.  Items of fewer than ``min_chars`` characters, which ordinary text holds by chance,
     match nothing; a NULL text holds nothing; items with one id are one item, and
     repeated documents give repeated rows.  Items are sent to the tasks
     in blocks of at most ``_ITEMS_AT_ONCE``, and each block reads the documents once.
@@ -101,7 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = None
     for k in range(blocks):
-        block = [(r["item_id"], r["text"]) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toLocalIterator()]
+        block = [(r["item_id"], r["text"]) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toLocalIterator() if len(plain(r["text"])) >= min_chars]
         part = _find(texts, block, error_rate)
         found = part if found is None else found.unionByName(part)
     return found
