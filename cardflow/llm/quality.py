@@ -142,17 +142,19 @@ def fit(labelled: DataFrame, rows_per_class: int = 3000, cost: float = 1.0) -> Q
 
     The class log-count ratios are exact and count every row, for the n-grams of the
     fitted rows; no others can have a weight.  The support vector machine is
-    fitted on at most ``rows_per_class`` rows of each class, picked by a hash of ``doc_id``;
+    fitted on about ``rows_per_class`` rows of each class (all, if fewer), picked by a hash of ``doc_id``;
     for the probabilities these rows weigh as much as all rows of their class.
     With rows of one class only, or none, the model gives every text that class's share.
     """
     labelled = labelled.where("label in (0, 1) and text is not null").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    few = [labelled.where(F.col("label") == i).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows_per_class) for i in (0, 1)]
+    # Only the rows picked leave their tasks, so no task reads more texts than the machine is fitted on.
+    total = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, rows_per_class / total.get(1, 1)).otherwise(rows_per_class / total.get(0, 1))
+    few = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).orderBy("label", F.xxhash64("doc_id"), "doc_id", "text")
     rows, y, indicators = [], [], Indicators()
-    for sample in few:
-        for row in sample.toLocalIterator():
-            rows.append(indicators(row["text"]))
-            y.append(2.0 * row["label"] - 1)
+    for row in few.toLocalIterator():
+        rows.append(indicators(row["text"]))
+        y.append(2.0 * row["label"] - 1)
     y = np.array(y)
     if len(set(y)) < 2:
         return QualityModel(np.empty(0, np.uint64), np.empty(0), 1.0, 5.0 * y[0] if len(y) else 0.0)
