@@ -183,11 +183,23 @@ def grouped(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments
     3 suit up to some hundred million fingerprints, 2 suit more.
     """
     fps = stored(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = stored(fps.groupBy("fp").agg(F.min("doc_id").alias("least")), "nodes")
+    nodes = stored(fps.groupBy("fp").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("rows")), "nodes")
     links = _links(stored(_filed(nodes, max_bits, segments), "filed"), max_bits, group_rows)
-    roots = stored(nodes.join(components(links), nodes["fp"] == F.col("node"), "left").select("fp", "least", F.coalesce("root", "fp").alias("root")), "roots")
-    ids = roots.join(roots.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("fp", "root", "component_id")
-    return fps.join(ids, "fp").select("doc_id", "fp", "root", "component_id")
+    roots = stored(nodes.join(components(links), nodes["fp"] == F.col("node"), "left").select("fp", "least", "rows", F.coalesce("root", "fp").alias("root")), "roots")
+    least = roots.groupBy("root").agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("members"))
+    ids = stored(_join_groups(roots, stored(least, "components"), "root", "members", group_rows).select("fp", "root", "component_id", "rows"), "ids")
+    return _join_groups(fps, ids, "fp", "rows", group_rows).select("doc_id", "fp", "root", "component_id")
+
+
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, group_rows: int) -> DataFrame:
+    """``rows`` with the columns of their group, where a group may have very many rows.
+
+    Groups of more than ``group_rows`` rows are few: they go to the rows, which stay where they are.  Only
+    the rows of the others are shuffled, by ``key``.
+    """
+    large = small_side(groups.where(F.col(size) > group_rows))
+    rest = rows.join(large.select(key), key, "left_anti").join(groups.where(F.col(size) <= group_rows), key)
+    return rows.join(large, key).select(rest.columns).unionByName(rest)
 
 
 def keep_first(docs: DataFrame, groups: DataFrame) -> DataFrame:
