@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     key = F.xxhash64("doc_id", "text")
     found = leaks.find_leaks(docs.select(key.alias("doc_id"), "text"), table(spark, folder, "benchmark"))
     leaked = stored(found.select(F.col("doc_id").alias("leaked_key")).distinct(), "leaked")
-    return docs.join(small_side(leaked), key == F.col("leaked_key"), "left_anti").select(docs.columns)
+    return docs.join(small_side(leaked), key == leaked["leaked_key"], "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -183,6 +183,34 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert language.build({"en": ["abc"]}).predict("12 .") == ("und", 0.0)
 
 
+def test_addresses_like_a_version_record_are_pages(spark):
+    records = warc.read_arc(spark.createDataFrame([(arc(v, [("http://a", b"x"), ("filedesc://b", b"2 0 y")]),) for v in (1, 2)], "content binary"))
+    assert sorted((r["url"], bytes(r["payload"])) for r in records.collect()) == [("filedesc://b", b"2 0 y")] * 2 + [("http://a", b"x")] * 2
+
+
+@pytest.mark.parametrize("text", ["½ 12", "② 3", "", " \n", "!?", None])
+def test_texts_without_letters_have_no_language(text):
+    assert language.build({"en": ["abc"]}).predict(text) == ("und", 0.0)
+
+
+def test_short_benchmark_items_do_not_match_inside_words(spark):
+    found = lambda text, item, **k: leaks.find_leaks(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(2, item)], "item_id long, text string"), **k).count()
+    assert found("another day", "no", min_chars=1) == 0 and found("no, not now", "no", min_chars=1) == 1
+    assert found("no, not now", "no") == 0 and found("he said: what is that?", "what is that") == 1
+
+
+def test_leaks_are_dropped_beside_clashing_columns(spark, tmp_path):
+    item = "what is the capital of the smallest country in the world"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = spark.createDataFrame([(1, f"so {item}?", 5), (2, "a clean text", None)], "doc_id long, text string, leaked_key long")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_benchmark_leaks(spark, rows, str(tmp_path)).collect()] == [2]
+
+
+def test_large_groups_of_near_duplicates_are_joined_in_place(spark, docs):
+    whole = {tuple(r) for r in simhash.near_duplicates(docs).collect()}
+    assert {tuple(r) for r in simhash.near_duplicates(docs, group_rows=2).collect()} == whole
+
+
 def test_languages_in_one_rare_script():
     # Made-up words; the many other bytes are commoner than those that tell the last two languages apart.
     many = " ".join(chr(c) * 40 for c in [*range(0x21, 0x7F), *range(0x430, 0x440), *range(0x5D0, 0x5EB)])
