@@ -1,18 +1,16 @@
-"""Remove passages that occur more than once, with prefix-partitioned suffix trees.
+"""Remove passages that occur more than once, by grouping hashes of word runs.
 
 A window of ``window`` words is repeated if its word sequence also starts
-anywhere else.  A suffix tree over all texts shows this as an internal node at
-least ``window`` words deep.  The tree is never built whole:
+anywhere else:
 
-1. Windows are filed under a short prefix-like piece that equal windows share,
-   their anchor: the ``ANCHOR_WORDS`` words with the least hash in the window.  Stretches
+1. Windows are filed under a short piece that equal windows share, their anchor:
+   the ``ANCHOR_WORDS`` words with the least hash in the window.  Stretches
    of windows with one anchor travel as one row.  Stretches that occur nowhere else in
-   the whole corpus under their anchor, which are most, are single leaves and are done with;
+   the whole corpus under their anchor, which are most, are done with;
    equal stretches are repeated throughout.
 2. Only where one anchor has different stretches, at the ends of passages, are
-   suffixes written out.  They are sorted and split at variable-length prefixes into
-   groups of equal size, so that each group fits in a task's memory.  Neighbours in a
-   sorted group with a common prefix of ``window`` words hang below one deep node of its subtree.
+   single windows written out.  They are sorted and split into groups of equal size, so that each
+   group fits in a task's memory, and neighbours that agree in ``window`` words are repeated.
 
 Hot passages are spread by document and position, since the order goes on after
 equal words, and are compared across the group borders.
