@@ -1,6 +1,5 @@
 """What extraction leaves behind: records at page breaks, unknown layouts and reissued files, against plain Python."""
 
-import os
 import random
 import re
 from collections import Counter, defaultdict
