@@ -34,6 +34,7 @@ from ..sources.tables import Tables
 from . import curation
 from . import enriched as E
 from . import ingest as I
+from . import period_sketches as PS
 from .warehouse import FACT_TABLES, Warehouse
 
 
@@ -351,6 +352,15 @@ def approx_distinct_merchants_by_month(spark: SparkSession, folder: str) -> Data
     return K.approx_distinct_merchants_by_month(_tables(spark, folder).card_transactions)
 
 
+def stored_period_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct merchants of every month, quarter and year, and of all time, from sketches stored per batch and day."""
+    wh = Warehouse(spark, scratch_dir(spark, "period-sketches"))
+    wh.import_tables(_tables(spark, folder), ["card_transactions"])
+    PS.refresh_merchant_sketches(wh)
+    sketches = PS.merchant_sketches(wh)
+    return K.merchants_in_periods(sketches, K.calendar_periods(sketches))
+
+
 def approx_amount_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return K.approx_amount_quantiles_by_category(_enriched(_tables(spark, folder)))
 

@@ -75,6 +75,15 @@ FILE_LOADS = T.StructType([
     BATCH_FIELD,
 ])
 
+# Sketches of the merchant keys of one day and batch; ``files`` tells which stored rows they were made from.
+MERCHANT_SKETCHES = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("merchants", T.BinaryType()),
+    T.StructField("transactions", T.LongType()),
+    T.StructField("files", T.LongType()),
+    BATCH_FIELD,
+])
+
 TABLE_SCHEMAS = {
     "statement_files": STATEMENT_FILES,
     "ingest_ledger": INGEST_LEDGER,
@@ -86,6 +95,7 @@ TABLE_SCHEMAS = {
     "merchant_history": MERCHANT_HISTORY,
     "statement_rejects": REJECTS,
     "file_loads": FILE_LOADS,
+    "merchant_sketches": MERCHANT_SKETCHES,
 }
 
 # The ten categories the merchant dimension is meant to use, as curated.

@@ -13,6 +13,7 @@ from ..plans.warehouse import Warehouse
 from ..session import ensure_utc, scratch_dir
 from ..sources.tables import Tables
 from . import jobs as J
+from . import refunds as RF
 
 
 def drop_glob(folder: str, name: str) -> str:
@@ -64,3 +65,8 @@ def stream_batch_totals(spark: SparkSession, folder: str) -> DataFrame:
 def stream_missed_charges(spark: SparkSession, folder: str) -> DataFrame:
     t, wh, ckpt = _setup(spark, folder, "missed-charges")
     return J.stream_missed_charges(spark, drop_glob(folder, "card_transactions"), t.account_statements, wh, ckpt)
+
+
+def stream_refund_matching(spark: SparkSession, folder: str) -> DataFrame:
+    _, wh, ckpt = _setup(spark, folder, "refund-stream")
+    return RF.stream_refund_matching(spark, drop_glob(folder, "card_transactions"), wh, ckpt)

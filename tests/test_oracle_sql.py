@@ -5,7 +5,7 @@ import pytest
 from cardflow.operators import allocation, history, ledger, merchants, reports, similar, sketches
 from cardflow.plans import ingest, jobs
 from cardflow.streaming import jobs as stream_jobs
-from cardflow.streaming import runs
+from cardflow.streaming import refunds, runs
 
 from .oracle import assert_same_rows, spark_rows, sql_rows
 
@@ -51,6 +51,7 @@ CASES = [
     ("payment_allocation", jobs.payment_allocation, allocation.PAYMENT_ALLOCATION_SQL, False),
     ("similar_merchants", jobs.similar_merchants, similar.SIMILAR_MERCHANTS_SQL, False),
     ("stream_missed_charges", runs.stream_missed_charges, stream_jobs.STREAM_MISSED_CHARGES_SQL, False),
+    ("stream_refund_matching", runs.stream_refund_matching, refunds.STREAM_REFUND_MATCHING_SQL, False),
     ("stream_batch_totals", runs.stream_batch_totals, stream_jobs.STREAM_BATCH_TOTALS_SQL, False),
 ]
 
