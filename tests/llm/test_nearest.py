@@ -20,8 +20,8 @@ def expected(rows, queries, k=10):
 def clustered():
     """Eight far groups of 60 vectors, the last one of equal vectors; and a few of other lengths."""
     rng = np.random.default_rng(4)
-    groups = np.repeat(np.eye(8) * 50, 60, axis=0)
-    groups[:420] += rng.normal(size=(420, 8))
+    groups = np.repeat([[x, y, z] for x in (-50, 50) for y in (-50, 50) for z in (-50, 50)], 60, axis=0).astype(float)
+    groups[:420] += rng.normal(size=(420, 3))
     return [(i, v.tolist()) for i, v in enumerate(groups)] + [(600, [1.0, 2.0]), (601, [3.0, -1.0]), (602, [7.0])] + [(700 + i, []) for i in range(80)]
 
 
@@ -37,6 +37,6 @@ def test_far_shards_receive_no_query(spark, clustered):
     homes = {r["shard"]: r["vec_id"] // 60 for r in stored}
     assert len(stored) == 480 and len(homes) == shards >= 20
     assert max(np.bincount([r["shard"] for r in stored])) <= 50  # equal vectors are split too
-    # Scores within a group are at least about 2000; those with other groups are a tenth of it.
-    sent = nearest._sent(in_shards.where("asks").withColumn("least", F.lit(1500 * 1024**2).cast("long")), balls, False).collect()
+    # Scores within a group are about 7500, those with other groups 2500 at most.
+    sent = nearest._sent(in_shards.where("asks").withColumn("least", F.lit(5000 * 1024**2).cast("long")), balls, False).collect()
     assert sent and all(homes[r["shard"]] == r["vec_id"] // 60 for r in sent)
