@@ -89,6 +89,7 @@ class BallTree:
         self._ids, self._vectors, self._nodes = ids, vectors, []
         self._largest = float(np.abs(vectors).max(initial=0))
         self._add(np.arange(len(ids)))
+        self._centres, self._radii = np.array([n[0] for n in self._nodes]), np.array([n[1] for n in self._nodes])
 
     def _add(self, rows: np.ndarray) -> int:
         """Add the node of ``rows``, cut in half along the widest dimension unless it is a leaf; gives its number."""
@@ -105,26 +106,25 @@ class BallTree:
         best: list[tuple[int, int]] = []
         exact = self._largest * float(np.abs(q).max(initial=0)) * max(1, len(q)) < _EXACT
 
-        def bound(node: int) -> float:
-            centre, radius, _, _ = self._nodes[node]
-            return float(upper_bounds(q, centre[None], radius)[0])
-
-        waiting = [(-bound(0), 0)]
+        bounds = upper_bounds(q, self._centres, self._radii).tolist()
+        waiting = [(-bounds[0], 0)]
         while waiting:
             upper, node = heapq.heappop(waiting)
-            if -upper < (best[0][0] if len(best) == k else least):
+            needed = best[0][0] if len(best) == k else least
+            if -upper < needed:
                 break
             _, _, rows, children = self._nodes[node]
             if children:
                 for child in children:
-                    heapq.heappush(waiting, (-bound(child), child))
+                    heapq.heappush(waiting, (-bounds[child], child))
                 continue
             if exact:
                 scores = (self._vectors[rows] @ q).astype(np.int64)
             else:
                 scores = np.array([sum(int(a) * int(b) for a, b in zip(v, q)) for v in self._vectors[rows]], object)
-            for s, i in zip(scores, self._ids[rows]):
-                if i != query_id and s >= least:
+            enough = np.flatnonzero(scores >= needed)
+            for s, i in zip(scores[enough], self._ids[rows][enough]):
+                if i != query_id:
                     found = (int(s), -int(i))
                     if len(best) < k:
                         heapq.heappush(best, found)
