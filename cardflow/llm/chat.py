@@ -41,7 +41,9 @@ def escape_line(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], text, flags=re.S)
+    """What ``escape`` or ``escape_line`` was given."""
+    backslash = "\ud800"  # stands for it meanwhile: text in UTF-8 can't hold half a surrogate pair
+    return text.replace("\\\\", backslash).replace("\\n", "\n").replace("\\<", "<").replace(backslash, "\\")
 
 
 FILTERS: dict[str, Callable[[str], str]] = {"escape": escape, "escape_line": escape_line, "trim": str.strip, "upper": str.upper, "lower": str.lower}
@@ -51,7 +53,8 @@ TURN_TEMPLATE = (
     "{% if turn.role == 'assistant' %}{% generation %}{{ turn.text | escape }}{% endgeneration %}"
     "{% else %}{{ turn.text | escape }}{% endif %}</turn>\n{% endfor %}"
 )
-_TURN = re.compile(r"<turn>((?:[^<\\]|\\.)*?)\n((?:[^<\\]|\\.)*)</turn>\n", re.S)
+# Possessive: a text of any length is read once, without notes on where to go back to.
+_TURN = re.compile(r"<turn>([^<\\\n]*+(?:\\.[^<\\\n]*+)*+)\n([^<\\]*+(?:\\.[^<\\]*+)*+)</turn>\n", re.S)
 
 
 class TemplateError(ValueError):

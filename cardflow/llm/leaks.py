@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from .common import slices
 
 _ITEMS_AT_ONCE = 20_000
+_BYTES_AT_ONCE = 16 << 20
 
 
 def plain(text: str | None) -> str:
@@ -97,10 +98,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08,
     between word borders.  Items of fewer than ``min_chars`` characters, which ordinary text holds by chance,
     match nothing; a NULL text holds nothing; items with one id are one item, and
     repeated documents give repeated rows.  Items are sent to the tasks
-    in blocks of at most ``_ITEMS_AT_ONCE``, and each block reads the documents once.
+    in blocks of about ``_ITEMS_AT_ONCE`` or ``_BYTES_AT_ONCE``, whichever is less, and each block reads the documents once.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null and text is not null")
-    blocks = -(-items.count() // _ITEMS_AT_ONCE) or 1
+    size = items.agg(F.count(F.lit(1)).alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = max(size["items"] // _ITEMS_AT_ONCE, size["bytes"] // _BYTES_AT_ONCE) + 1
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = None
     for k in range(blocks):

@@ -14,7 +14,6 @@ the contents written one after the other are a ``.warc.gz`` file.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import re
 import uuid
@@ -26,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.operators.joins import small_side
+from cardflow.operators.joins import fits_broadcast
+from cardflow.session import checkpointed
 
 from .common import slices, stored
 
@@ -37,15 +37,33 @@ ARC_FIELDS = {
 }
 _HTTP_HEAD = re.compile(rb"HTTP/\d\.\d \d{3}.*?\r?\n\r?\n", re.S)
 _ARCHIVE_BYTES = 16 << 20
+_SALTS = 16
+
+
+def _unzipped(content: bytes) -> tuple[bytes, bool]:
+    """The content of gzip members written one after the other, and whether all of it could be read."""
+    out = []
+    while content:
+        unpack = zlib.decompressobj(31)
+        try:
+            out.append(unpack.decompress(content))
+        except zlib.error:
+            return b"".join(out), False
+        if not unpack.eof:
+            return b"".join(out), False
+        content = unpack.unused_data
+    return b"".join(out), True
 
 
 def parse_arc(content: bytes) -> Iterator[dict[str, object]]:
     """The records after the ``filedesc:`` record that begins an ARC file (plain or gzip), with their ``block``.
 
-    A file that ends within a record gives that record as far as it goes, marked ``truncated``.
+    A file that ends within a record gives that record as far as it goes, marked ``truncated``.  Where a
+    file is damaged, a ``ValueError`` follows the records before the damage.
     """
+    whole = True
     if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
+        content, whole = _unzipped(content)
     at, fields, first = 0, ARC_FIELDS["1"], True
     while at < len(content):
         if content[at:at + 1] in (b"\n", b"\r"):  # records are set apart by a line break
@@ -69,6 +87,8 @@ def parse_arc(content: bytes) -> Iterator[dict[str, object]]:
             fields = ARC_FIELDS[version]
         else:
             yield record | {"block": block, "truncated": len(block) < int(values[-1])}
+    if not whole:
+        raise ValueError(f"damaged gzip data after {len(content)} bytes of content")
 
 
 def iso_date(arc_date: str) -> str | None:
@@ -80,25 +100,29 @@ def iso_date(arc_date: str) -> str | None:
 
 
 def read_arc(archives: DataFrame) -> DataFrame:
-    """``url, ip, date, type, head, payload, digest, truncated``: the records of ARC archives (``content``).
+    """``url, ip, date, type, head, payload, truncated, damage, digest``: the records of ARC archives (``content``).
 
     ``head`` is the HTTP head of the block, empty if it has none; ``payload`` is the rest and
-    ``digest`` its SHA-1 in lower-case hex.  NULL and empty archives have no records.
+    ``digest`` its SHA-1 in lower-case hex.  NULL and empty archives have no records.  A damaged archive
+    gives the records before the damage and one row that has only ``damage``: what is wrong, and where.
     """
-    names = ["url", "ip", "date", "type", "head", "payload", "truncated"]
+    names = ["url", "ip", "date", "type", "head", "payload", "truncated", "damage"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.string()] * 4 + [pa.binary()] * 2 + [pa.bool_()]
+        kinds = [pa.string()] * 4 + [pa.binary()] * 2 + [pa.bool_(), pa.string()]
         for b in slices(batches, 1):
             rows = []
-            for r in parse_arc(b.column(0)[0].as_py() or b""):
-                found = _HTTP_HEAD.match(r["block"])
-                head = found[0] if found else b""
-                rows.append((r["url"], r["ip"], iso_date(r["date"]), r["type"], head, r["block"][len(head):], r["truncated"]))
+            try:
+                for r in parse_arc(b.column(0)[0].as_py() or b""):
+                    found = _HTTP_HEAD.match(r["block"])
+                    head = found[0] if found else b""
+                    rows.append((r["url"], r["ip"], iso_date(r["date"]), r["type"], head, r["block"][len(head):], r["truncated"], None))
+            except ValueError as error:
+                rows.append((*[None] * 7, str(error)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
-    found = archives.select(F.col("content").cast("binary").alias("content")).mapInArrow(run, "url string, ip string, date string, type string, head binary, payload binary, truncated boolean")
+    found = archives.select(F.col("content").cast("binary").alias("content")).mapInArrow(run, "url string, ip string, date string, type string, head binary, payload binary, truncated boolean, damage string")
     return found.withColumn("digest", F.sha1("payload"))
 
 
@@ -107,12 +131,17 @@ def choose_responses(records: DataFrame, order: F.Column, least_bytes: int = 100
 
     Of records with equal payloads of ``least_bytes`` and more, the one with the largest ``order`` (then
     ``number``) keeps its payload; ``original`` is NULL for it and for all shorter payloads.  The choice is
-    made on digests alone: a payload with very many copies is one row.
+    made on digests alone: a payload with very many copies is one row.  Rows with ``damage`` are no records and are left out.
     """
-    rows = stored(records.withColumns({"number": F.monotonically_increasing_id(), "order": order}), "arc-records")
+    rows = stored(records.where("damage is null").drop("damage").withColumns({"number": F.monotonically_increasing_id(), "order": order}), "arc-records")
     long = rows.where(F.length("payload") >= least_bytes)
     copied = long.groupBy("digest").agg(F.max(F.struct("order", "number", "url", "date")).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    joined = rows.join(small_side(copied, computed=True), "digest", "left")
+    copied = checkpointed(copied)
+    if fits_broadcast(copied):
+        joined = rows.join(F.broadcast(copied), "digest", "left")
+    else:  # the copies of one payload are dealt to several tasks
+        salted = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        joined = rows.withColumn("salt", F.pmod("number", F.lit(_SALTS)).cast("int")).join(salted, ["digest", "salt"], "left").drop("salt")
     is_copy = (F.length("payload") >= least_bytes) & (F.col("original.number") != F.col("number"))
     return joined.withColumn("original", F.when(is_copy, F.col("original"))).drop("order")
 
@@ -172,38 +201,52 @@ def write_warc(records: DataFrame) -> DataFrame:
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (lower-case names) and block of each record of a WARC archive of gzip members."""
+    """Header fields (lower-case names) and block of each record of a WARC archive of gzip members.
+
+    Where an archive is damaged, a ``ValueError`` follows the records before the damage.
+    """
+    size = len(content)
     while content:
-        unpack = zlib.decompressobj(31)
-        record = unpack.decompress(content)
+        unpack, at = zlib.decompressobj(31), size - len(content)
+        try:
+            record = unpack.decompress(content)
+        except zlib.error as error:
+            raise ValueError(f"damaged record at byte {at}: {error}") from error
+        if not unpack.eof:
+            raise ValueError(f"the archive ends within the record at byte {at}")
         content = unpack.unused_data
         head, _, rest = record.partition(b"\r\n\r\n")
         fields = {k.lower(): v for k, _, v in (line.partition(": ") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
+        if not fields.get("content-length", "").isdigit():
+            raise ValueError(f"no length in the record at byte {at}")
         yield fields, rest[:int(fields["content-length"])]
 
 
 def read_warc(archives: DataFrame) -> DataFrame:
-    """``record_type, record_id, url, date, payload_digest, payload_bytes, refers_to_url`` of each record.
+    """``record_type, record_id, url, date, payload_digest, payload_bytes, refers_to_url, damage`` of each record.
 
     The digest is bare lower-case hex.  Both it and the length are those of the full payload, also where a revisit
-    leaves it out; a payload that does not fit its digest stops the job.
+    leaves it out.  ``damage`` is set for a payload that does not fit its digest, and in a row of its own where
+    the rest of an archive can't be read.
     """
-    names = ["record_type", "record_id", "url", "date", "payload_digest", "payload_bytes", "refers_to_url"]
+    names = ["record_type", "record_id", "url", "date", "payload_digest", "payload_bytes", "refers_to_url", "damage"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, 1):
             rows = []
-            for f, block in parse_warc(b.column(0)[0].as_py()):
-                found = _HTTP_HEAD.match(block) if f["content-type"].startswith("application/http") else None
-                payload = block[found.end():] if found else block
-                digest, size = f["warc-payload-digest"], int(f.get("payload-length", len(payload)))
-                if f["warc-type"] != "revisit" and _sha1(payload) != digest:
-                    raise ValueError(f"damaged payload in {f['warc-record-id']}")
-                hexed = base64.b32decode(digest.removeprefix("sha1:")).hex()
-                rows.append((f["warc-type"], f["warc-record-id"], f.get("warc-target-uri"), f["warc-date"], hexed, size, f.get("warc-refers-to-target-uri")))
+            try:
+                for f, block in parse_warc(b.column(0)[0].as_py() or b""):
+                    found = _HTTP_HEAD.match(block) if f.get("content-type", "").startswith("application/http") else None
+                    payload = block[found.end():] if found else block
+                    digest, size = f.get("warc-payload-digest") or _sha1(payload), int(f.get("payload-length", len(payload)))
+                    damage = "payload does not fit its digest" if f["warc-type"] != "revisit" and _sha1(payload) != digest else None
+                    hexed = base64.b32decode(digest.removeprefix("sha1:")).hex()
+                    rows.append((f["warc-type"], f["warc-record-id"], f.get("warc-target-uri"), f["warc-date"], hexed, size, f.get("warc-refers-to-target-uri"), damage))
+            except ValueError as error:
+                rows.append((*[None] * 7, str(error)))
             if rows:
-                kinds = [pa.string()] * 5 + [pa.int64(), pa.string()]
+                kinds = [pa.string()] * 5 + [pa.int64(), pa.string(), pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
-    schema = "record_type string, record_id string, url string, date string, payload_digest string, payload_bytes long, refers_to_url string"
+    schema = "record_type string, record_id string, url string, date string, payload_digest string, payload_bytes long, refers_to_url string, damage string"
     return archives.select("content").mapInArrow(run, schema)
