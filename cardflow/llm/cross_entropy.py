@@ -100,6 +100,7 @@ def score(docs: DataFrame, target_ids: DataFrame, weight: float = 4.0, novel: fl
     """``doc_id, n_words, target_bits, background_bits, score`` for every document.
 
     The target model counts the documents whose ``doc_id`` is in ``target_ids``, the background model all of ``docs``.
+    A target document is scored without its own n-grams in the target model, as any other document is.
     A word's probability after another one counts like ``weight`` more occurrences of the first, spread
     as words are in general; ``novel`` is the share of the target model's words that go by the background.
     The bits are means over the words of the whole text.  ``score`` is target minus background: the lower,
@@ -115,13 +116,19 @@ def score(docs: DataFrame, target_ids: DataFrame, weight: float = 4.0, novel: fl
     prior = novel * target_words + 1
 
     def rate(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        doc, word, _, place = _grams(texts.column("text").to_pylist(), chunks)
+        doc, word, grams, place = _grams(texts.column("text").to_pylist(), chunks)
         totals = totals.sort_by("part").combine_chunks()
         target, every = (totals.column(c).combine_chunks().flatten().to_numpy().astype(np.float64)[place] for c in ("target", "every"))
+        in_target = texts.column("in_target").to_numpy()
+        holder = np.r_[doc, doc[word]]
+        own = np.flatnonzero(in_target[holder])
+        _, same, times = np.unique(holder[own] * len(grams) + place[own], return_inverse=True, return_counts=True)
+        target[own] -= times[same]
         general = every[word] / max(1, all_words)
         n = np.bincount(doc[word], minlength=len(texts))
+        others = target_words - (n * in_target)[doc[word]]
         bits = []
-        for counts, alone in ((target, (target[word] + prior * general) / (target_words + prior)), (every, general)):
+        for counts, alone in ((target, (target[word] + prior * general) / (others + prior)), (every, general)):
             lost = -np.log2((counts[len(doc):] + weight * alone) / (counts[word - 1] + weight))
             bits.append(np.bincount(doc[word], lost, len(texts)) / np.maximum(n, 1))
         return pa.table([texts.column("doc_id"), pa.array(n), pa.array(bits[0]), pa.array(bits[1]), pa.array(bits[0] - bits[1])],

@@ -263,11 +263,13 @@ def test_cross_entropy_equals_direct_count(spark, chunk_chars):
     prior = 0.05 * words[1] + 1
     expected = []
     for d, w in texts:
-        bits = [0.0, 0.0]
+        bits, counted = [0.0, 0.0], d is not None and d % 8 == 0
+        # The target model without this document.
+        own = (Counter(w), Counter(zip(w, w[1:]))) if counted else (Counter(), Counter())
         for a, b in zip(w, w[1:]):
             general = one[0][b] / words[0]
-            for k, alone in enumerate((general, (one[1][b] + prior * general) / (words[1] + prior))):
-                bits[k] -= np.log2((two[k][a, b] + 4 * alone) / (one[k][a] + 4)) / (len(w) - 1)
+            for k, alone in enumerate((general, (one[1][b] - own[0][b] + prior * general) / (words[1] - counted * (len(w) - 1) + prior))):
+                bits[k] -= np.log2((two[k][a, b] - k * own[1][a, b] + 4 * alone) / (one[k][a] - k * own[0][a] + 4)) / (len(w) - 1)
         expected.append((-1 if d is None else d, len(w) - 1, *(round(x, 4) for x in bits)))
     assert sorted(expected) == sorted((-1 if r[0] is None else r[0], r[1], round(r[3], 4), round(r[2], 4)) for r in found)
 
