@@ -37,22 +37,27 @@ ARC_FIELDS = {
 }
 _HTTP_HEAD = re.compile(rb"HTTP/\d\.\d \d{3}.*?\r?\n\r?\n", re.S)
 _ARCHIVE_BYTES = 16 << 20
+_READ_BYTES = 16 << 10
 _SALTS = 16
 
 
-def _unzipped(content: bytes) -> tuple[bytes, bool]:
-    """The content of gzip members written one after the other, and whether all of it could be read."""
-    out = []
-    while content:
-        unpack = zlib.decompressobj(31)
-        try:
-            out.append(unpack.decompress(content))
-        except zlib.error:
-            return b"".join(out), False
-        if not unpack.eof:
-            return b"".join(out), False
-        content = unpack.unused_data
-    return b"".join(out), True
+def _members(content: bytes) -> Iterator[tuple[bytes, str | None]]:
+    """What each gzip member holds; for a damaged one, as much as can be read and what is wrong, and then no more."""
+    at = 0
+    while at < len(content):
+        start, unpack, parts, damage = at, zlib.decompressobj(31), [], None
+        while not unpack.eof and not damage:
+            piece = content[at:at + _READ_BYTES]
+            try:
+                parts.append(unpack.decompress(piece))
+            except zlib.error as error:
+                damage = f"damaged gzip member at byte {start}: {error}"
+            if not piece:
+                damage = f"the archive ends within the gzip member at byte {start}"
+            at += len(piece) - len(unpack.unused_data)
+        yield b"".join(parts), damage
+        if damage:
+            return
 
 
 def parse_arc(content: bytes) -> Iterator[dict[str, object]]:
@@ -61,9 +66,10 @@ def parse_arc(content: bytes) -> Iterator[dict[str, object]]:
     A file that ends within a record gives that record as far as it goes, marked ``truncated``.  Where a
     file is damaged, a ``ValueError`` follows the records before the damage.
     """
-    whole = True
+    damage = None
     if content[:2] == b"\x1f\x8b":
-        content, whole = _unzipped(content)
+        members = list(_members(content))
+        content, damage = b"".join(m for m, _ in members), members[-1][1]
     at, fields, first = 0, ARC_FIELDS["1"], True
     while at < len(content):
         if content[at:at + 1] in (b"\n", b"\r"):  # records are set apart by a line break
@@ -87,8 +93,8 @@ def parse_arc(content: bytes) -> Iterator[dict[str, object]]:
             fields = ARC_FIELDS[version]
         else:
             yield record | {"block": block, "truncated": len(block) < int(values[-1])}
-    if not whole:
-        raise ValueError(f"damaged gzip data after {len(content)} bytes of content")
+    if damage:
+        raise ValueError(damage)
 
 
 def iso_date(arc_date: str) -> str | None:
@@ -205,20 +211,13 @@ def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
     Where an archive is damaged, a ``ValueError`` follows the records before the damage.
     """
-    size = len(content)
-    while content:
-        unpack, at = zlib.decompressobj(31), size - len(content)
-        try:
-            record = unpack.decompress(content)
-        except zlib.error as error:
-            raise ValueError(f"damaged record at byte {at}: {error}") from error
-        if not unpack.eof:
-            raise ValueError(f"the archive ends within the record at byte {at}")
-        content = unpack.unused_data
+    for record, damage in _members(content):
+        if damage:
+            raise ValueError(damage)
         head, _, rest = record.partition(b"\r\n\r\n")
         fields = {k.lower(): v for k, _, v in (line.partition(": ") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
         if not fields.get("content-length", "").isdigit():
-            raise ValueError(f"no length in the record at byte {at}")
+            raise ValueError(f"no length in the record that begins {record[:60]!r}")
         yield fields, rest[:int(fields["content-length"])]
 
 
