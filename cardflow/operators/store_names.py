@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..session import checkpointed
 from .joins import small_side
 
 # Words looked at from the start of a description: names are shorter.
@@ -76,7 +77,8 @@ def store_names(blank: DataFrame, known: DataFrame) -> DataFrame:
 
 def learned_merchant_keys(transactions: DataFrame) -> DataFrame:
     """``description, learned_key, transactions`` for every description that the merchant key rule leaves blank."""
-    counted = transactions.where("description is not null").groupBy("description").agg(F.count(F.lit(1)).alias("transactions"))
+    # Stored: Spark would else read all transactions for each use and move the filters below the count, to every row.
+    counted = checkpointed(transactions.where("description is not null").groupBy("description").agg(F.count(F.lit(1)).alias("transactions")))
     blank = counted.where(C.merchant_key("description") == "")
     names = store_names(blank, known_names(counted))
     # The rule itself cleans the name: it takes the text before a digit.

@@ -29,6 +29,12 @@ def test_planted_stores_are_recovered(spark):
     assert found == {d: (k, 1) for d, k in planted.items()} | {d: (k, 2) for d, k in odd.items()}
 
 
+def test_descriptions_are_looked_at_once_however_many_transactions_have_them(spark, small_dir):
+    tx = read_table(spark, small_dir, "card_transactions")
+    plan = store_names.learned_merchant_keys(tx)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" in tx._jdf.queryExecution().optimizedPlan().toString() and "Relation" not in plan
+
+
 def test_held_out_stores_get_the_key_of_the_rule(spark, odd_dir):
     descriptions = read_table(spark, odd_dir, "card_transactions").where("description is not null").select("description").distinct()
     keyed = descriptions.withColumn("key", F.lower(F.translate(C.merchant_key("description"), "\t", " "))).where("key <> ''")
