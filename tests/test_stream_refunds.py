@@ -27,3 +27,15 @@ def test_refunds_match_in_either_order_of_arrival(spark, tmp_path):
     # Once the stream is 60 days past a refund it is given up; purchases over 90 days old don't count.
     assert arrive(("other", 85, 1), ("first", 95, -9)) == both | {("never", 20): None}
     assert arrive(("other", 170, 1)) == both | {("never", 20): None, ("first", 95): None}
+
+
+def test_a_backlog_leaves_only_what_can_still_match_waiting(spark, tmp_path):
+    wh, drops, start = Warehouse(spark, str(tmp_path / "wh")), tmp_path / "drops", dt.datetime(2020, 1, 1)
+    made = [(start + dt.timedelta(d), "x", "shop", None, None, Decimal(n), "p", 0, 0, 1) for d in range(1000) for n in ((5, -5) if d % 100 == 0 else (5,))]
+    spark.createDataFrame(made, TRANSACTIONS).write.parquet(str(drops))
+    found = stream_refund_matching(spark, str(drops), wh, str(tmp_path / "checkpoint")).collect()
+    assert sorted((r["posted_at"] - start).days for r in found) == [*range(0, 1000, 100)] and {r["days_since_purchase"] for r in found} == {0}
+    # Refunds may come for 60 days more, for purchases of the 90 days before them.
+    waiting = spark.read.parquet(wh.path("refund_stream_waiting")).collect()
+    assert sorted((r["posted_at"] - start).days for r in waiting) == sorted([*range(849, 1000), 900])
+    assert not (tmp_path / "checkpoint" / "state").exists()
